@@ -22,16 +22,18 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
-def dense_row_index(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
+def dense_row_index(df: DataFrame, order: Sequence[Column] = (), index_col: str = "row_index",
                     checkpoint: bool = True) -> DataFrame:
     """``df`` with ``index_col`` (bigint) numbering its rows 0..n-1 in ``order``.
 
     Rows equal in every ordering expression may be numbered in any order among
-    themselves; give a total order for a reproducible numbering.
+    themselves; give a total order for a reproducible numbering. With no order
+    the rows keep their current partitioning and are numbered without a sort.
     """
     # monotonically_increasing_id puts the partition id in the upper 31 bits and
     # the record number within the partition in the lower 33 bits.
-    numbered = (df.orderBy(*order)
+    ordered = df.orderBy(*order) if order else df
+    numbered = (ordered
                 .withColumn(_PART, F.spark_partition_id())
                 .withColumn(_LOCAL, F.monotonically_increasing_id()
                             - F.shiftleft(F.col(_PART).cast("bigint"), 33)))

@@ -54,13 +54,25 @@ def csv_time_text(ts: Column, keep_fraction: bool = True) -> Column:
         F.date_format(ts, CSV_SECONDS_FORMAT + ".SSSSSS"))
 
 
+def double_text(x: Column) -> Column:
+    """A double as the shortest text that reads back to it, with at least one
+    decimal (``2.0``) and no exponent."""
+    text = x.cast("string")
+    # Exponent forms go through a decimal; values beyond its range keep the exponent.
+    plain = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,15)").cast("string"),
+                                              "0+$", ""), "\\.$", ".0")
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+
+
 def csv_text_columns(df: DataFrame, keep_fraction: bool = True) -> list[Column]:
-    """Columns of ``df`` as CSV text: times in the layout above, other values as
-    Spark writes them (doubles like ``2.0``, integers plainly)."""
+    """Columns of ``df`` as CSV text: times in the layout above, doubles as
+    :func:`double_text`, integers plainly."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
             cols.append(csv_time_text(F.col(f.name), keep_fraction).alias(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(double_text(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return cols
@@ -73,7 +85,7 @@ def write_csv(df: DataFrame, path: str, keep_fraction: bool = True,
     The committer leaves the completion marker only when every task succeeded.
     """
     (df.select(*csv_text_columns(df, keep_fraction))
-     .write.mode(mode).option("header", True).csv(path))
+     .write.mode(mode).option("header", True).option("emptyValue", "").csv(path))
 
 
 def write_csv_if_incomplete(df: DataFrame, path: str, keep_fraction: bool = True) -> bool:

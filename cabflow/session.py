@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -51,3 +52,40 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared root for one run of one job."""
     return f"{shared_root(spark)}/cabflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run Arrow-batch functions.
+
+    Where the package is installed on every node this is not needed; otherwise a
+    zip of it is written once per application below the shared root and added
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        raise RuntimeError("install the cabflow package on the cluster nodes "
+                           f"(cannot stage it under {root})")
+    target_dir = os.path.join(local_root, "cabflow", f"pyfiles-{app}-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "cabflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

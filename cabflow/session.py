@@ -42,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
     Lake roots, staging copies, stream checkpoints and sinks of the bundled jobs
     live below it, so every executor sees them and they survive a lost executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")

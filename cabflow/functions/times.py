@@ -22,6 +22,14 @@ def period_label(ts: Column | str) -> Column:
     return F.date_format(_c(ts), "yyyy-MM")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` truncated to its clock hour, still a wall-clock ``timestamp_ntz``
+    (``date_trunc`` would turn it into a zoned timestamp)."""
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 def duration_micros(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds (negative when ``end`` precedes ``start``)."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))

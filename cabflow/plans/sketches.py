@@ -7,12 +7,14 @@
 * The most travelled routes are counted exactly: the key space is zone pairs,
   bounded by the zone count squared, so a partial count per task is already small
   and exact counts satisfy any estimate bound.
-* The sample is a per-row Bernoulli draw with a fixed seed.
+* The sample is a per-row Bernoulli draw from a seeded hash of each row's
+  stored position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.dimension import bounded_broadcast
@@ -63,13 +65,34 @@ ORDER BY est_trips DESC, PULocationID, DOLocationID LIMIT 20
 """
 
 
+def _row_position(df: DataFrame) -> list[Column] | None:
+    """Columns that identify each stored row wherever the files are split: the
+    file name and the row's position in it. None when ``df`` is not a file scan."""
+    try:
+        df.select("_metadata.file_name", "_metadata.row_index").schema
+    except AnalysisException:
+        return None
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
 def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each trip kept independently with probability ``fraction``.
 
-    Independent draws keep every delivered month's share near ``fraction``; the
-    same seed over the same input files gives the same sample.
+    Over stored files the draw is a 64-bit hash of the seed, the file name and the
+    row's position in that file, mapped to [0, 1): no shuffle, and the same seed
+    over the same files gives the same sample however the files are split into
+    tasks (Spark's ``sample`` seeds each task, so its result follows the split).
+    Copies of a row sit at other positions and are drawn on their own.
+    Independent draws keep every delivered month's share near ``fraction``.
+    Frames that are not file scans fall back to ``sample``.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    position = _row_position(trips)
+    if position is None:
+        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), *position)
+    # The low 53 bits of the hash as a uniform double in [0, 1).
+    uniform = (draw.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
+    return trips.where(uniform < F.lit(fraction))
 
 
 def approx_distinct_routes_daily_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from cabflow.functions.times import (
     duration_hours,
     duration_minutes,
     duration_seconds,
+    hour_start,
 )
 from cabflow.operators.dimension import bounded_broadcast, clean_zones, join_both_sides
 from cabflow.operators.ranking import top_n_per_group
@@ -52,7 +53,7 @@ FROM trips GROUP BY 1
 def hourly_zone_demand(trips: DataFrame) -> DataFrame:
     """Pickups, riders and mean fare per pickup zone and clock hour."""
     return (trips.groupBy("PULocationID",
-                          F.date_trunc("hour", PICKUP).alias("pickup_hour"))
+                          hour_start(PICKUP).alias("pickup_hour"))
             .agg(_count().alias("pickups"),
                  F.sum("passenger_count").alias("passengers"),
                  F.avg("fare_amount").alias("avg_fare")))

@@ -11,6 +11,8 @@ committed batch ended.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,35 @@ def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet") -> DataFrame:
+    """The records of one micro-batch that no earlier batch wrote to ``sink``.
+
+    Copies inside the batch collapse to one row; copies of records an earlier
+    batch delivered are removed by an anti-join on the record id. The earlier
+    ids are read only within the offset span this batch covers in each topic
+    partition (a filter the Parquet scan skips row groups with), so the check
+    reads a sliver of the sink however large it grows, keeps no state, and never
+    drops a record for arriving late. A replayed batch ignores its own earlier
+    attempt, which its overwrite replaces.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(RECORD_ID)
+    from cabflow.sources.files import path_exists
+    if not path_exists(spark, sink):
+        return batch
+    # One row per topic partition in the batch: bounded by the topic's partition count.
+    spans = (batch.groupBy("topic", "partition")
+             .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    if not spans:
+        return batch
+    in_span = reduce(or_, [(F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                           & F.col("offset").between(r.lo, r.hi) for r in spans])
+    earlier = (spark.read.format(fmt).load(sink)
+               .where((F.col("batch_id") != F.lit(batch_id)) & in_span)
+               .select(*RECORD_ID))
+    return batch.join(earlier, RECORD_ID, "left_anti")
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start ``writer`` on ``checkpoint``, process everything available, stop."""
     query = (writer.option("checkpointLocation", checkpoint)
@@ -78,11 +109,16 @@ def run_to_end(writer, checkpoint: str) -> None:
 def batch_writer(path: str, fmt: str = "parquet"):
     """``foreachBatch`` body writing each micro-batch to ``<path>/batch_id=<id>``.
 
-    A replayed batch overwrites its own folder, so retries after a failure do not
-    duplicate rows.
+    A replayed batch carries the same records as its first attempt: a folder
+    its first attempt completed is left as it is (so streams reading ``path``
+    never see its files change), and an interrupted one is rewritten whole.
     """
+    from cabflow.sources.files import is_complete
+
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+        target = f"{path}/batch_id={batch_id}"
+        if not is_complete(df.sparkSession, target):
+            df.write.mode("overwrite").format(fmt).save(target)
     return write
 
 

@@ -15,6 +15,7 @@ from cabflow.sources.tables import broker_topic_path
 from cabflow.streaming.broker import (
     TopicSource,
     batch_writer,
+    new_records,
     read_batches,
     run_to_end,
     unique_records,
@@ -47,22 +48,23 @@ def decode_counters(records: DataFrame) -> DataFrame:
 
 
 def consume_counters(spark: SparkSession, source: TopicSource, sink: str, rejects: str,
-                     checkpoint: str, delay: str = "1 hour") -> DataFrame:
+                     checkpoint: str) -> DataFrame:
     """Subscribe from the earliest offset and write every distinct record, decoded,
     to ``sink``; invalid ones also go to ``rejects`` with their raw text.
 
-    A restart on the same checkpoint resumes after the last committed batch, and
-    a replayed batch overwrites its own output, so each record lands once.
+    A restart on the same checkpoint resumes after the last committed batch; each
+    batch writes only records no earlier batch wrote (:func:`new_records`), and a
+    replayed batch overwrites its own output, so each record lands once.
     """
-    decoded = decode_counters(unique_records(source.read_stream(spark), delay))
+    decoded = decode_counters(source.read_stream(spark))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        batch_writer(sink)(df.select(*COUNTER_OUTPUT), batch_id)
-        batch_writer(rejects)(df.where(~F.col("is_valid")).select(
+        fresh = new_records(df, batch_id, sink).persist()
+        batch_writer(sink)(fresh.select(*COUNTER_OUTPUT), batch_id)
+        batch_writer(rejects)(fresh.where(~F.col("is_valid")).select(
             "topic", "partition", "offset", "timestamp",
             F.col("value").cast("string").alias("raw_text")), batch_id)
-        df.unpersist()
+        fresh.unpersist()
 
     run_to_end(decoded.writeStream.foreachBatch(write), checkpoint)
     return read_batches(spark, sink).select(*COUNTER_OUTPUT)
@@ -76,11 +78,11 @@ def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame
     """Sessions of records whose consecutive broker times differ by at most ``gap``,
     per topic.
 
-    Works on batch and streaming frames. A session window closes ``gap`` after
-    its last record; one microsecond is added so that records exactly ``gap``
-    apart still share a session.
+    Works on batch and streaming frames. A session window ends ``gap`` after its
+    last record, and Spark merges windows whose end meets the next one's start,
+    so records exactly ``gap`` apart share a session.
     """
-    window = F.session_window("timestamp", f"{gap} 1 microsecond")
+    window = F.session_window("timestamp", gap)
     valid = F.col("is_valid")
     # Sessions are per topic (a streaming session window needs a grouping key).
     return (decoded.groupBy("topic", window.alias("s"))

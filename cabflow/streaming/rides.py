@@ -23,9 +23,9 @@ from cabflow.streaming.broker import (
     TopicSource,
     batch_writer,
     latest_per_key,
+    new_records,
     read_batches,
     run_to_end,
-    unique_records,
 )
 
 RIDE_TOPIC = "taxi_rides"
@@ -90,42 +90,55 @@ def decode_rides(records: DataFrame, registry: Registry) -> DataFrame:
     return records.mapInArrow(decode, out_schema)
 
 
+RIDE_TABLE_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key_vendorId int, "
+    "vendorId int, passenger_count int, trip_distance float, payment_type int, "
+    "total_amount float, error string")
+
 RIDE_OUTPUT = ["topic", "partition", "offset", "timestamp", "key_vendorId", "vendorId",
                "passenger_count", "trip_distance", "payment_type", "total_amount", "error"]
 
 
 def consume_rides(spark: SparkSession, source: TopicSource, registry: Registry,
-                  sink: str, rejects: str, checkpoint: str, delay: str = "1 hour") -> DataFrame:
+                  sink: str, rejects: str, checkpoint: str) -> DataFrame:
     """Subscribe from the earliest offset, decode, and write decoded records to
     ``sink`` and failed ones (raw bytes and reason) to ``rejects``.
 
-    Each micro-batch is written once per batch id, so a restart on the same
-    checkpoint neither loses nor repeats records. Returns the sink's rows.
+    Each micro-batch writes only records no earlier batch wrote
+    (:func:`new_records`) and overwrites its own folder when replayed, so a
+    restart on the same checkpoint neither loses nor repeats records. Returns
+    the sink's rows.
     """
-    decoded = unique_records(decode_rides(source.read_stream(spark), registry), delay)
+    decoded = decode_rides(source.read_stream(spark), registry)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        batch_writer(sink)(df.select(*RIDE_OUTPUT), batch_id)
-        batch_writer(rejects)(df.where(F.col("error").isNotNull())
+        fresh = new_records(df, batch_id, sink).persist()
+        batch_writer(sink)(fresh.select(*RIDE_OUTPUT), batch_id)
+        batch_writer(rejects)(fresh.where(F.col("error").isNotNull())
                               .select("topic", "partition", "offset", "timestamp", "key",
                                       "value", F.col("error").alias("reason")), batch_id)
-        df.unpersist()
+        fresh.unpersist()
 
     run_to_end(decoded.writeStream.foreachBatch(write), checkpoint)
     return read_batches(spark, sink).select(*RIDE_OUTPUT)
 
 
-def vendor_totals_stream(spark: SparkSession, source: TopicSource, registry: Registry,
-                         sink: str, checkpoint: str, delay: str = "1 hour") -> DataFrame:
-    """Running per-vendor totals kept in the checkpointed aggregation state.
+def decoded_rides_stream(spark: SparkSession, decoded: str) -> DataFrame:
+    """The decoded, once-only ride table written by :func:`consume_rides`, read as
+    a stream of its new files."""
+    return spark.readStream.schema(RIDE_TABLE_SCHEMA).parquet(decoded)
+
+
+def vendor_totals_stream(spark: SparkSession, decoded: str, sink: str, checkpoint: str) -> DataFrame:
+    """Running per-vendor totals over the decoded ride table, kept in the
+    checkpointed aggregation state.
 
-    Every micro-batch appends the vendors it changed; the table's newest row
-    per vendor is the current total. 32-bit values are widened exactly to
-    double before summing.
+    The input already holds each record once, so no watermark is needed and no
+    record is ever dropped as late; the state holds one row per vendor. Every
+    micro-batch appends the vendors it changed; the newest row per vendor is the
+    current total. 32-bit values are widened exactly to double before summing.
     """
-    decoded = unique_records(decode_rides(source.read_stream(spark), registry), delay)
-    ok = decoded.where(F.col("error").isNull())
+    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
     totals = ok.groupBy("vendorId").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum(F.col("passenger_count").cast("bigint")).alias("passengers"),
@@ -136,18 +149,21 @@ def vendor_totals_stream(spark: SparkSession, source: TopicSource, registry: Reg
     return latest_per_key(read_batches(spark, sink), ["vendorId"])
 
 
-def minute_counts_stream(spark: SparkSession, source: TopicSource, registry: Registry,
-                         sink: str, checkpoint: str, delay: str = "1 hour") -> DataFrame:
-    """Rides and distance per vendor and one-minute window of broker time.
+def minute_counts_stream(spark: SparkSession, decoded: str, sink: str, checkpoint: str,
+                         delay: str | None = None) -> DataFrame:
+    """Rides and distance per vendor and one-minute window of broker time, over
+    the decoded ride table.
 
-    Windows are tumbling and aligned to whole UTC minutes. A record set back in
-    time still lands in its own window as long as it is within ``delay`` of the
-    newest record; a window's row is rewritten while it changes and is final once
-    the watermark passes its end.
+    Windows are tumbling and aligned to whole UTC minutes. Without ``delay`` every
+    record counts in its own window however late it arrives; the window state
+    grows with the minutes the topic spans (times vendors), not with its volume.
+    With ``delay`` a watermark finalizes windows that far behind the newest
+    record and lets Spark drop their state (and records arriving after that). A
+    window's row is rewritten while it changes; the newest row per window wins.
     """
-    decoded = unique_records(decode_rides(source.read_stream(spark), registry), delay)
-    ok = decoded.where(F.col("error").isNull())
-    # The watermark set for de-duplication also bounds the window state.
+    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
+    if delay:
+        ok = ok.withWatermark("timestamp", delay)
     counts = (ok.groupBy(F.window("timestamp", "1 minute"), "vendorId")
               .agg(F.count(F.lit(1)).alias("rides"),
                    F.sum(F.col("trip_distance").cast("double")).alias("distance"))
@@ -269,16 +285,22 @@ def ride_stream_consume_from_tables(spark: SparkSession, folder: str) -> DataFra
                          f"{work}/decoded", f"{work}/rejects", f"{work}/checkpoint")
 
 
+def _consume_into(spark: SparkSession, folder: str, work: str) -> str:
+    consume_rides(spark, _ride_source(folder), _registry(spark, folder), f"{work}/decoded",
+                  f"{work}/rejects", f"{work}/consume-checkpoint")
+    return f"{work}/decoded"
+
+
 def ride_stream_vendor_totals_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "ride-totals")
-    return vendor_totals_stream(spark, _ride_source(folder), _registry(spark, folder),
-                                f"{work}/totals", f"{work}/checkpoint")
+    return vendor_totals_stream(spark, _consume_into(spark, folder, work), f"{work}/totals",
+                                f"{work}/checkpoint")
 
 
 def ride_stream_minute_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "ride-minutes")
-    return minute_counts_stream(spark, _ride_source(folder), _registry(spark, folder),
-                                f"{work}/counts", f"{work}/checkpoint")
+    return minute_counts_stream(spark, _consume_into(spark, folder, work), f"{work}/counts",
+                                f"{work}/checkpoint")
 
 
 def ride_reject_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Spreading thin scans over the cluster before CPU-heavy work.
+
+A stored table arrives in as many partitions as it has file splits; a small
+table kept in one large row group scans as a single task. Parsing text,
+formatting CSV or encoding records on that one task leaves the other cores idle,
+so such scans are spread round-robin first. Large tables already arrive in more
+splits than there are cores and are left alone, so at scale this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over ``min_partitions`` tasks (default: the
+    cluster's default parallelism) when it has fewer partitions; else unchanged.
+
+    Meant for a table scan (or a scan with filters and projections): finding its
+    partition count plans the scan without running anything. Streaming frames
+    are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.operators.partitioning import spread_thin_scan
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One stored table. With ``spread`` a table stored in fewer splits than the
+    cluster has cores is spread over them first, for CPU-heavy work."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_thin_scan(df) if spread else df
 
-def read_trips(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_trips(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """Trips as delivered: the 19 trip columns plus ``file_month``."""
-    return read_table(spark, folder, "trips")
+    return read_table(spark, folder, "trips", spread)
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +28,9 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zones")
 
 
-def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """Raw text of landed CSV files: ``file_name``, ``line_no``, ``line``."""
-    return read_table(spark, folder, "landed_lines")
+    return read_table(spark, folder, "landed_lines", spread)
 
 
 def broker_topic_path(folder: str, table: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import avro
+from cabflow.schemas import BROKER_RECORD_SCHEMA
 from cabflow.session import fresh_dir, ship_package
 from cabflow.sources.landed_csv import scan_typed
 from cabflow.sources.tables import broker_topic_path, read_landed_lines, read_table
@@ -175,14 +176,18 @@ def minute_counts_stream(spark: SparkSession, decoded: str, sink: str, checkpoin
 
 
 def reject_summary(records: DataFrame, registry: Registry) -> DataFrame:
-    """Distinct records and extra delivered copies per partition and decode outcome."""
-    per_record = records.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.any_value("key").alias("key"),
-        F.any_value("value").alias("value"), F.any_value("timestamp").alias("timestamp"),
-        F.any_value("timestampType").alias("timestampType"))
-    decoded = decode_rides(per_record.select("key", "value", "topic", "partition", "offset",
-                                             "timestamp", "timestampType", "copies"), registry)
-    return (decoded.groupBy("partition", F.coalesce("error", F.lit(avro.OK)).alias("outcome"))
+    """Distinct records and extra delivered copies per partition and decode outcome.
+
+    Records are decoded where they are read; only the record id and its outcome
+    are shuffled to count copies, never the message bytes. Copies are exact, so
+    any copy's outcome is the record's.
+    """
+    decoded = decode_rides(records.select(*BROKER_RECORD_SCHEMA.fieldNames()), registry)
+    outcome = F.coalesce(F.col("error"), F.lit(avro.OK))
+    per_record = (decoded.select("topic", "partition", "offset", outcome.alias("outcome"))
+                  .groupBy("topic", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("copies"), F.any_value("outcome").alias("outcome")))
+    return (per_record.groupBy("partition", "outcome")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.col("copies") - 1).cast("bigint").alias("duplicates")))
 
@@ -236,14 +241,17 @@ def encode_rides(rides: DataFrame, key_id: int, value_id: int) -> DataFrame:
 
 
 def produce_rides(lines: DataFrame, registry: Registry, topic_sink: str, rejects: str,
-                  topic: str = RIDE_TOPIC, sink_format: str = "parquet",
+                  topic: str = RIDE_TOPIC, partitions: int = 3, sink_format: str = "parquet",
                   sink_options: dict | None = None) -> DataFrame:
     """Replay trip CSV lines as framed ride records keyed by vendor.
 
-    Sendable lines are encoded and written to the topic (Kafka with
-    ``sink_format="kafka"``, else files with the record columns); lines that
-    cannot be sent are written to ``rejects`` with their reason. Records are
-    hash-partitioned by key, so equal keys share a partition.
+    Sendable lines are encoded and written to the topic; lines that cannot be
+    sent are written to ``rejects`` with their reason. With ``sink_format="kafka"``
+    the broker's partitioner places each key. Otherwise the records are written
+    as files with the record columns, one folder per topic partition
+    (``partition=<n>``, a hash of the key modulo ``partitions``), so equal keys
+    share a partition. Each task writes its own rows into those folders: a
+    dominant vendor never funnels through one task, and nothing is shuffled.
     """
     rides = ride_records(lines).persist()
     try:
@@ -252,19 +260,22 @@ def produce_rides(lines: DataFrame, registry: Registry, topic_sink: str, rejects
         good = rides.where(F.col("reason").isNull())
         framed = encode_rides(good, registry.id_for(KEY_FIELDS, "key"),
                               registry.id_for(VALUE_FIELDS, "value"))
-        out = framed.repartition("key")
         if sink_format == "kafka":
-            (out.select("key", "value").write.format("kafka")
+            (framed.select("key", "value").write.format("kafka")
              .options(**(sink_options or {})).option("topic", topic).save())
         else:
-            (out.write.mode("overwrite").format(sink_format)
-             .options(**(sink_options or {})).save(topic_sink))
+            partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+            (framed.select("file_name", "line_no", "key", "value",
+                           F.lit(topic).alias("topic"), partition.alias("partition"))
+             .write.mode("overwrite").format(sink_format).options(**(sink_options or {}))
+             .partitionBy("partition").save(topic_sink))
     finally:
         rides.unpersist()
     spark = lines.sparkSession
     if sink_format == "kafka":
         return framed
-    return spark.read.format(sink_format).load(topic_sink)
+    return (spark.read.format(sink_format).load(topic_sink)
+            .select("file_name", "line_no", "key", "value"))
 
 
 # ---------------------------------------------------------------------------
@@ -304,10 +315,10 @@ def ride_stream_minute_counts_from_tables(spark: SparkSession, folder: str) -> D
 
 
 def ride_reject_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reject_summary(read_table(spark, folder, "ride_messages"), _registry(spark, folder))
+    return reject_summary(read_table(spark, folder, "ride_messages", spread=True), _registry(spark, folder))
 
 
 def ride_stream_produce_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "ride-produce")
-    return produce_rides(read_landed_lines(spark, folder), _registry(spark, folder),
+    return produce_rides(read_landed_lines(spark, folder, spread=True), _registry(spark, folder),
                          f"{work}/topic", f"{work}/rejects")

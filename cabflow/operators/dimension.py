@@ -2,31 +2,53 @@
 
 The zone lookup is a dimension of a few hundred rows. It is broadcast to every
 task so the trip side is never shuffled for the join, which also sidesteps the
-skew of the busiest pickup zones. The broadcast is guarded: the dimension's row
-count is checked against a bound first, and a larger one falls back to an
+skew of the busiest pickup zones. The broadcast is guarded: the dimension's rows
+and bytes are checked against bounds first, and a larger one falls back to an
 ordinary join that adaptive execution can plan and split.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.functions.text import DEFAULT_NULL_TOKENS, null_tokens
 from cabflow.schemas import ZONE_TEXT_COLUMNS
 
-# Largest dimension (in rows) that is broadcast. 265 zones are far below it; a
-# million short rows is still only tens of megabytes on each executor.
+# Largest dimension that is broadcast: at most this many rows and about this
+# many bytes of values. 265 zones are far below both; the byte bound keeps a
+# table of long names from being copied to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _value_bytes(dim: DataFrame) -> Column:
+    """Approximate stored size of one row: text and bytes by length, others 8."""
+    parts = []
+    for f in dim.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    return reduce(lambda a, b: a + b, parts, F.lit(0)).cast("bigint")
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it holds at most ``max_rows`` rows, else ``dim`` unchanged.
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(dim)`` if it holds at most ``max_rows`` rows and ``max_bytes``
+    bytes of values, else ``dim`` unchanged (an ordinary join that adaptive
+    execution plans and splits).
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even for a
-    large table.
+    One small job measures both; it reads at most ``max_rows + 1`` rows, so the
+    check stays cheap even when a large table is passed by mistake.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    size = (dim.limit(max_rows + 1)
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(dim)).alias("bytes"))
+            .first())
+    if size.rows <= max_rows and (size.bytes or 0) <= max_bytes:
         return F.broadcast(dim)
     return dim
 

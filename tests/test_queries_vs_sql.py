@@ -43,6 +43,7 @@ CASES = [
     (trip_quality.unmatched_zone_trips_from_tables, trip_quality.UNMATCHED_ZONE_TRIPS_SQL),
     (trip_quality.zone_name_collisions_from_tables, trip_quality.ZONE_NAME_COLLISIONS_SQL),
     (trip_quality.zone_null_tokens_from_tables, trip_quality.ZONE_NULL_TOKENS_SQL),
+    (trip_layouts.row_index_from_tables, trip_layouts.ROW_INDEX_SQL),
     (trip_layouts.warehouse_projection_from_tables, trip_layouts.WAREHOUSE_PROJECTION_SQL),
     (landing.file_line_count_from_tables, landed_csv.FILE_LINE_COUNT_SQL),
 ]

@@ -1,6 +1,8 @@
 """The counter topic: unkeyed UTF-8 JSON messages ``{"number": n}``.
 
-Consuming decodes each distinct record (bad messages are kept, flagged and
+Producing emits the numbers 0..n-1 (a batch range, or a stream from the rate
+source throttled to a number of messages per second) as JSON records; the
+captured topic can also be republished, valid numbers only. Consuming decodes each distinct record (bad messages are kept, flagged and
 copied with their raw text to a reject table) and delivers it once across
 restarts. Sessions group the messages into producer runs by gaps in broker time.
 """
@@ -21,6 +23,7 @@ from cabflow.streaming.broker import (
     unique_records,
 )
 
+COUNTER_TOPIC = "counter_demo"
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 COUNTER_OUTPUT = ["topic", "partition", "offset", "timestamp", "number", "is_valid"]
 
@@ -127,6 +130,80 @@ def counter_sessions(spark: SparkSession, source: TopicSource, sink: str, checkp
     return closed.unionByName(summarize_sessions(decode_counters(tail), gap))
 
 
+# ---------------------------------------------------------------------------
+# Producing
+
+
+def counter_value(number: Column) -> Column:
+    """``{"number": n}`` as UTF-8 JSON bytes."""
+    return F.to_json(F.struct(number.cast("bigint").alias("number"))).cast("binary")
+
+
+def counter_sequence(spark: SparkSession, total: int = 2000,
+                     rows_per_second: int | None = None) -> DataFrame:
+    """The numbers 0..``total``-1 as ``number``.
+
+    Without ``rows_per_second`` a batch range, split over the cluster. With it, a
+    stream from the rate source emitting that many numbers a second; it stops
+    growing at ``total`` and is ended by stopping its query.
+    """
+    if rows_per_second is None:
+        return spark.range(total).select(F.col("id").alias("number"))
+    rate = (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
+            .option("numPartitions", 1).load())
+    return rate.where(F.col("value") < F.lit(total)).select(F.col("value").alias("number"))
+
+
+def counter_records(numbers: DataFrame, topic: str = COUNTER_TOPIC) -> DataFrame:
+    """Unkeyed counter records (``key`` null, ``value`` JSON) for the ``number``
+    column, keeping any ``partition``/``offset`` columns the input carries."""
+    extra = [c for c in ("partition", "offset") if c in numbers.columns]
+    return numbers.select(F.lit(None).cast("binary").alias("key"),
+                          counter_value(F.col("number")).alias("value"),
+                          F.lit(topic).alias("topic"), *extra)
+
+
+def publish_counters(numbers: DataFrame, sink: str, topic: str = COUNTER_TOPIC,
+                     sink_format: str = "parquet", sink_options: dict | None = None,
+                     checkpoint: str | None = None):
+    """Publish the ``number`` column as counter messages.
+
+    A batch frame is written once (Kafka with ``sink_format="kafka"``, else files
+    with the record columns under ``sink``). A streaming frame starts a query
+    with its own ``checkpoint`` and returns it; records reach Kafka or the file
+    sink at least once and exactly once respectively.
+    """
+    records = counter_records(numbers, topic)
+    options = dict(sink_options or {})
+    if sink_format == "kafka":
+        records = records.select("key", "value")
+        options.setdefault("topic", topic)
+    if numbers.isStreaming:
+        writer = records.writeStream.format(sink_format).options(**options)
+        if sink_format != "kafka":
+            writer = writer.option("path", sink)
+        return writer.option("checkpointLocation", checkpoint).start()
+    writer = records.write.format(sink_format).options(**options)
+    if sink_format == "kafka":
+        writer.save()
+    else:
+        writer.mode("overwrite").save(sink)
+    return None
+
+
+def republish_counters(records: DataFrame, sink: str, topic: str = "counter_valid") -> DataFrame:
+    """Republish each distinct valid counter record as a fresh JSON message.
+
+    Copies are removed by record id and invalid messages left out; the new
+    records keep the source partition and offset, so each one traces back to
+    the record it came from. Returns the published records read back.
+    """
+    decoded = decode_counters(unique_records(records)).where(F.col("is_valid"))
+    publish_counters(decoded.select("partition", "offset", "number"), sink, topic)
+    return (records.sparkSession.read.parquet(sink)
+            .select("topic", "partition", "offset", "value"))
+
+
 def _counter_source(folder: str) -> TopicSource:
     return TopicSource(path=broker_topic_path(folder, "counter_messages"))
 
@@ -141,3 +218,8 @@ def counter_stream_sessions_from_tables(spark: SparkSession, folder: str) -> Dat
     work = fresh_dir(spark, "counter-sessions")
     return counter_sessions(spark, _counter_source(folder), f"{work}/sessions",
                             f"{work}/checkpoint")
+
+
+def counter_stream_republish_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    records = TopicSource(path=broker_topic_path(folder, "counter_messages")).read_batch(spark)
+    return republish_counters(records, fresh_dir(spark, "counter-republish"))

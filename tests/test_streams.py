@@ -319,3 +319,46 @@ def test_produced_records_decode_to_the_landed_fields(spark, data_root, folder_n
         assert struct.unpack(">I", r.value[1:5])[0] == 2
         assert [v[n] for n in VALUE_NAMES] == expected[(r.file_name, r.line_no)]
         assert k["vendorId"] == v["vendorId"]
+
+
+# ---------------------------------------------------------------------------
+# Producing counter messages
+
+
+def test_counter_sequence_publishes_json_numbers(spark, tmp_path):
+    sink = str(tmp_path / "topic")
+    counter.publish_counters(counter.counter_sequence(spark, 25), sink)
+    got = spark.read.parquet(sink)
+    assert got.where("key IS NOT NULL OR topic <> 'counter_demo'").count() == 0
+    values = sorted(counter_number(bytes(r.value)) for r in got.collect())
+    assert values == list(range(25))
+
+
+def test_throttled_counter_stream_stops_at_the_total(spark, tmp_path):
+    import time
+    sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    query = counter.publish_counters(counter.counter_sequence(spark, 12, rows_per_second=20),
+                                     sink, checkpoint=ckpt)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            if os.path.isdir(sink):
+                written = spark.read.schema("key binary, value binary, topic string").parquet(sink)
+                if written.count() >= 12:
+                    break
+            time.sleep(0.5)
+        time.sleep(1.5)
+    finally:
+        query.stop()
+    values = sorted(counter_number(bytes(r.value)) for r in spark.read.parquet(sink).collect())
+    assert values == list(range(12))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_republished_counters_round_trip_the_valid_numbers(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    got = counter.counter_stream_republish_from_tables(spark, folder).collect()
+    expected = {(e[1], e[2]): e[4] for e in expected_counters(
+        capture_rows(spark, folder, "counter_messages")) if e[5]}
+    assert len(got) == len(expected)
+    assert {(r.partition, r.offset): counter_number(bytes(r.value)) for r in got} == expected

@@ -21,7 +21,12 @@ from cabflow.functions.times import (
     duration_seconds,
     hour_start,
 )
-from cabflow.operators.dimension import bounded_broadcast, clean_zones, join_both_sides
+from cabflow.operators.dimension import (
+    bounded_broadcast,
+    clean_zones,
+    join_both_sides,
+    join_zone_side,
+)
 from cabflow.operators.ranking import top_n_per_group
 from cabflow.sources.tables import read_trips, read_zones
 
@@ -157,6 +162,76 @@ FROM trips WHERE DOLocationID IS NOT NULL GROUP BY 1, 2
 """
 
 
+def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups, riders and revenue per pickup borough and clock hour.
+
+    Trips are first reduced to (pickup id, hour) partial sums - bounded by zones
+    times hours, whatever the trip volume - and only that table meets the zone
+    dimension and is regrouped by borough. Trips whose pickup id has no zone are
+    left out (inner join); borough null tokens read as null.
+    """
+    per_zone = (trips.groupBy("PULocationID", hour_start(PICKUP).alias("pickup_hour"))
+                .agg(_count().alias("pickups"),
+                     F.sum("passenger_count").alias("passengers"),
+                     F.sum("total_amount").alias("revenue")))
+    labelled = join_zone_side(per_zone, clean_zones(zones), "PULocationID", "pickup",
+                              ("Borough",))
+    return (labelled.groupBy("pickup_borough", "pickup_hour")
+            .agg(F.sum("pickups").alias("pickups"), F.sum("passengers").alias("passengers"),
+                 F.sum("revenue").alias("revenue")))
+
+
+BOROUGH_HOURLY_DEMAND_SQL = """
+WITH z AS (SELECT LocationID,
+                  CASE WHEN Borough IN ('NA', 'N/A', '') THEN NULL ELSE Borough END AS Borough
+           FROM zones)
+SELECT z.Borough AS pickup_borough, date_trunc('hour', t.tpep_pickup_datetime) AS pickup_hour,
+       count(*) AS pickups, sum(t.passenger_count) AS passengers,
+       sum(t.total_amount) AS revenue
+FROM trips t JOIN z ON t.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
+
+# A trip counts for pricing when it moved, was charged and took time; longer
+# than this many miles is taken as a meter error.
+MAX_PLAUSIBLE_MILES = 100.0
+
+
+def fare_per_mile_by_route(trips: DataFrame, max_miles: float = MAX_PLAUSIBLE_MILES) -> DataFrame:
+    """Metered fare per mile for each (pickup id, drop-off id) route.
+
+    Only plausible trips count: a known drop-off id, distance above 0 and at
+    most ``max_miles``, a positive fare, and a drop-off after the pickup.
+    ``fare_per_mile`` is total fare over total miles, so long trips weigh by
+    their distance; ``avg_trip_fare_per_mile`` is the plain mean of per-trip
+    rates, which short, expensive hops pull up. Comparing the two flags routes
+    priced out of line.
+    """
+    plausible = (F.col("DOLocationID").isNotNull()
+                 & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= F.lit(max_miles))
+                 & (F.col("fare_amount") > 0) & (F.col(DROPOFF) > F.col(PICKUP)))
+    return (trips.where(plausible)
+            .groupBy("PULocationID", "DOLocationID")
+            .agg(_count().alias("trips"), F.sum("fare_amount").alias("fare"),
+                 F.sum("trip_distance").alias("miles"),
+                 F.avg(F.col("fare_amount") / F.col("trip_distance"))
+                 .alias("avg_trip_fare_per_mile"))
+            .select("PULocationID", "DOLocationID", "trips", "fare", "miles",
+                    (F.col("fare") / F.col("miles")).alias("fare_per_mile"),
+                    "avg_trip_fare_per_mile"))
+
+
+FARE_PER_MILE_BY_ROUTE_SQL = """
+SELECT PULocationID, DOLocationID, count(*) AS trips, sum(fare_amount) AS fare,
+       sum(trip_distance) AS miles, sum(fare_amount) / sum(trip_distance) AS fare_per_mile,
+       avg(fare_amount / trip_distance) AS avg_trip_fare_per_mile
+FROM trips
+WHERE DOLocationID IS NOT NULL AND trip_distance > 0 AND trip_distance <= 100
+  AND fare_amount > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime
+GROUP BY 1, 2
+"""
+
+
 def duration_by_hour(trips: DataFrame) -> DataFrame:
     """Exact nearest-rank median, 90th percentile and maximum trip duration per
     pickup hour of day.
@@ -475,3 +550,11 @@ def rolling_7day_zone_trips_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def passenger_count_mix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return passenger_count_mix(read_trips(spark, folder))
+
+
+def borough_hourly_demand_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return borough_hourly_demand(read_trips(spark, folder), read_zones(spark, folder))
+
+
+def fare_per_mile_by_route_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return fare_per_mile_by_route(read_trips(spark, folder))

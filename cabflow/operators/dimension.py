@@ -36,21 +36,22 @@ def _value_bytes(dim: DataFrame) -> Column:
     return reduce(lambda a, b: a + b, parts, F.lit(0)).cast("bigint")
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(dim)`` if it holds at most ``max_rows`` rows and ``max_bytes``
-    bytes of values, else ``dim`` unchanged (an ordinary join that adaptive
-    execution plans and splits).
-
-    One small job measures both; it reads at most ``max_rows + 1`` rows, so the
-    check stays cheap even when a large table is passed by mistake.
-    """
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``dim`` holds at most ``max_rows`` rows and ``max_bytes`` bytes of
+    values. One small job measures both; it reads at most ``max_rows + 1`` rows,
+    so the check stays cheap even when a large table is passed by mistake."""
     size = (dim.limit(max_rows + 1)
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(dim)).alias("bytes"))
             .first())
-    if size.rows <= max_rows and (size.bytes or 0) <= max_bytes:
-        return F.broadcast(dim)
-    return dim
+    return size.rows <= max_rows and (size.bytes or 0) <= max_bytes
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(dim)`` if it passes :func:`fits_broadcast`, else ``dim`` unchanged
+    (an ordinary join that adaptive execution plans and splits)."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
 
 
 def clean_zones(zones: DataFrame, tokens=DEFAULT_NULL_TOKENS) -> DataFrame:
@@ -72,13 +73,18 @@ def side_zones(zones: DataFrame, prefix: str, columns=("Borough", "Zone")) -> Da
 
 def join_zone_side(trips: DataFrame, zones: DataFrame, id_col: str, prefix: str,
                    columns=("Borough", "Zone"), how: str = "inner",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_rows: int = MAX_BROADCAST_ROWS, broadcast: bool | None = None) -> DataFrame:
     """Attach one side's zone columns to trips with a guarded broadcast join.
 
-    The join key column of the dimension is dropped, so the result holds the trip
-    columns plus ``<prefix>_<column>`` for each requested zone column.
+    ``broadcast`` gives an already measured decision; when None the dimension is
+    measured here. The join key column of the dimension is dropped, so the result
+    holds the trip columns plus ``<prefix>_<column>`` for each requested zone column.
     """
-    dim = bounded_broadcast(side_zones(zones, prefix, columns), max_rows)
+    dim = side_zones(zones, prefix, columns)
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, max_rows)
+    if broadcast:
+        dim = F.broadcast(dim)
     key = f"{prefix}_location_id"
     cond: Column = F.col(id_col) == dim[key]
     return trips.join(dim, cond, how).drop(key)
@@ -89,7 +95,10 @@ def join_both_sides(trips: DataFrame, zones: DataFrame, columns=("Borough", "Zon
     """Inner-join trips to zones on pickup and drop-off ids.
 
     Trips with a null or unknown id on either side are dropped. Adds
-    ``pickup_<column>`` and ``dropoff_<column>`` for each zone column.
+    ``pickup_<column>`` and ``dropoff_<column>`` for each zone column. Both sides
+    use the same dimension, so it is measured once.
     """
-    out = join_zone_side(trips, zones, "PULocationID", "pickup", columns, "inner", max_rows)
-    return join_zone_side(out, zones, "DOLocationID", "dropoff", columns, "inner", max_rows)
+    small = fits_broadcast(side_zones(zones, "z", columns), max_rows)
+    out = join_zone_side(trips, zones, "PULocationID", "pickup", columns, "inner", max_rows, small)
+    return join_zone_side(out, zones, "DOLocationID", "dropoff", columns, "inner", max_rows,
+                          small)

@@ -22,9 +22,16 @@ ROW_INDEX_ORDER: tuple[str, ...] = (
 
 def row_index(trips: DataFrame, order: Sequence[str] = ROW_INDEX_ORDER) -> DataFrame:
     """Trips numbered 0..n-1 without gaps, ascending with nulls first on ``order``
-    and then on every other column."""
+    and then on every other column.
+
+    Only identical rows tie, and they are interchangeable, so a last sort key
+    taken from each row's position in its input partition breaks the ties. It
+    lets the range partitioning of the sort split a row repeated a great many
+    times over several tasks instead of sorting all its copies in one.
+    """
     rest = [c for c in trips.columns if c not in order]
     keys = [F.asc_nulls_first(c) for c in list(order) + rest]
+    keys.append(F.monotonically_increasing_id())
     out = dense_row_index(trips, keys, "row_index")
     return out.select("row_index", *trips.columns)
 

@@ -32,6 +32,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file (a manifest or a note) from the Spark driver."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file written by :func:`write_small_text`, or None."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)

@@ -13,7 +13,7 @@ from cabflow.operators.dimension import clean_zones
 from cabflow.plans import ingest, trip_layouts
 from cabflow.schemas import TRIP_COLUMNS
 from cabflow.sources import jdbc, lake
-from cabflow.sources.files import SUCCESS_MARKER, is_complete
+from cabflow.sources.files import SUCCESS_MARKER, is_complete, write_small_text
 from tests.builders import trip, trips_df, zones_df
 from tests.compare import assert_same_rows
 
@@ -220,3 +220,17 @@ def test_row_index_is_dense_in_the_stated_order(spark, trips):
     assert [r.row_index for r in got] == list(range(24))
     keys = [(r.file_month, r.tpep_pickup_datetime) for r in got]
     assert keys == sorted(keys)
+
+
+def test_inventory_reads_manifests_and_counts_only_folders_without_one(spark, trips, zones,
+                                                                       tmp_path):
+    root = str(tmp_path / "lake")
+    ingest.lake_publish_month(trips, zones, root, "2024-01")
+    ingest.lake_publish_month(trips, zones, root, "2024-02")
+    first = lake.period_path(root, "trips", "2024-01")
+    assert open(os.path.join(first, lake.ROWS_MANIFEST)).read() == "6"
+    # A manifest is trusted as written: the files are not read again.
+    write_small_text(spark, os.path.join(first, lake.ROWS_MANIFEST), "999")
+    os.remove(os.path.join(lake.period_path(root, "trips", "2024-02"), lake.ROWS_MANIFEST))
+    got = {(r.table, r.period): r.rows for r in lake.period_inventory(spark, root).collect()}
+    assert got[("trips", "2024-01")] == 999 and got[("trips", "2024-02")] == 2

@@ -142,3 +142,14 @@ def test_zone_name_collisions_skip_null_tokens(spark):
     rows = [tuple(r) for r in
             trip_quality.zone_name_collisions(zones_df(spark, ZONES)).collect()]
     assert rows == [("Shared Name", [6, 7], 2)]
+
+
+def test_month_day_label_matches_the_day_filter(spark):
+    from cabflow.functions.text import month_day_label
+    from cabflow.functions.times import on_month_day
+    df = trips_df(spark, [trip("2024-01-15 00:00:00"), trip("2019-01-15 23:59:59.999999"),
+                          trip("2024-01-16 00:00:00"), trip("2024-11-05 12:00:00")])
+    got = [(r.label, r.on_day) for r in df.select(
+        month_day_label("tpep_pickup_datetime").alias("label"),
+        on_month_day("tpep_pickup_datetime", 1, 15).alias("on_day")).collect()]
+    assert got == [("jan-15", True), ("jan-15", True), ("jan-16", False), ("nov-05", False)]

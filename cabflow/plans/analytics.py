@@ -69,8 +69,12 @@ def top_destinations(trips: DataFrame, zones: DataFrame, pickup_zone: str = "Cen
     picked = (trips.select("tpep_pickup_datetime", "PULocationID", "DOLocationID")
               .where(on_month_day("tpep_pickup_datetime", month, day)))
     # Only zones with the requested name take part on the pickup side, so the
-    # pickup join is a broadcast filter.
-    origin = z.where(F.col("Zone") == F.lit(pickup_zone))
+    # pickup join is a broadcast filter. A name that is not a null token reads the
+    # same before and after cleaning, so the test reaches the zone scan.
+    if pickup_zone in tuple(tokens):
+        origin = z.where(F.col("Zone") == F.lit(pickup_zone))
+    else:
+        origin = clean_zones(zones.where(F.col("Zone") == F.lit(pickup_zone)), tokens)
     joined = join_zone_side(picked, origin, "PULocationID", "pickup", ("Zone",))
     joined = join_zone_side(joined, z, "DOLocationID", "dropoff", ("Zone",))
     return (joined.groupBy("dropoff_zone")

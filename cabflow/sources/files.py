@@ -81,10 +81,12 @@ def double_text(x: Column) -> Column:
     """A double as the shortest text that reads back to it, with at least one
     decimal (``2.0``) and no exponent."""
     text = x.cast("string")
-    # Exponent forms go through a decimal; values beyond its range keep the exponent.
+    # Exponent forms go through a decimal; values it cannot hold exactly (beyond
+    # its range, or finer than its scale) keep the exponent.
     plain = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,15)").cast("string"),
                                               "0+$", ""), "\\.$", ".0")
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    exact = plain.isNotNull() & (plain.try_cast("double") == x)
+    return F.when(text.contains("E") & exact, plain).otherwise(text)
 
 
 def csv_text_columns(df: DataFrame, keep_fraction: bool = True) -> list[Column]:

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabflow.operators.dimension import clean_zones
@@ -14,6 +16,7 @@ from cabflow.plans import ingest, trip_layouts
 from cabflow.schemas import TRIP_COLUMNS
 from cabflow.sources import jdbc, lake
 from cabflow.sources.files import SUCCESS_MARKER, is_complete, write_small_text
+from cabflow.sources.files import double_text as double_column_text
 from tests.builders import trip, trips_df, zones_df
 from tests.compare import assert_same_rows
 
@@ -234,3 +237,12 @@ def test_inventory_reads_manifests_and_counts_only_folders_without_one(spark, tr
     os.remove(os.path.join(lake.period_path(root, "trips", "2024-02"), lake.ROWS_MANIFEST))
     got = {(r.table, r.period): r.rows for r in lake.period_inventory(spark, root).collect()}
     assert got[("trips", "2024-01")] == 999 and got[("trips", "2024-02")] == 2
+
+
+@settings(max_examples=5, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=50, max_size=200))
+def test_double_text_reads_back_to_the_same_value(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", double_column_text(F.col("x")).alias("t")).collect():
+        assert float(r.t) == r.x and "." in r.t

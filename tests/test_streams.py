@@ -362,3 +362,39 @@ def test_republished_counters_round_trip_the_valid_numbers(spark, data_root, fol
         capture_rows(spark, folder, "counter_messages")) if e[5]}
     assert len(got) == len(expected)
     assert {(r.partition, r.offset): counter_number(bytes(r.value)) for r in got} == expected
+
+
+def test_throttled_consume_spreads_over_batches_and_keeps_each_record_once(spark, tmp_path):
+    start = dt.datetime(2024, 4, 2, 9, 0, tzinfo=UTC)
+    # Three deliveries made up for the test; the later ones repeat earlier records.
+    parts = [made_up_counter_records(start, 0, [b'{"number": %d}' % i for i in range(4)]),
+             made_up_counter_records(start + dt.timedelta(seconds=4), 4, [b'{"number": 4}',
+                                                                           b"bad"]),
+             made_up_counter_records(start + dt.timedelta(seconds=6), 6, [b'{"number": 6}'])]
+    parts[1] = parts[1] + [dict(parts[0][0])]
+    parts[2] = parts[2] + [dict(parts[0][3]), dict(parts[1][0])]
+    topic = str(tmp_path / "topic")
+    for i, part in enumerate(parts):
+        write_capture(topic, f"part-{i}.parquet", part)
+    work = str(tmp_path / "work")
+    got = counter.consume_counters(spark, TopicSource(path=topic, max_per_trigger=1),
+                                   f"{work}/out", f"{work}/rejects", f"{work}/ckpt").collect()
+    assert sorted(os.listdir(f"{work}/out")) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert_same_rows(rows_utc(got), expected_counters(parts[0] + parts[1] + parts[2]),
+                     "throttled consume")
+
+
+def test_sessions_close_across_batches(spark, tmp_path):
+    t0 = dt.datetime(2024, 5, 1, 6, 0, tzinfo=UTC)
+    # Runs made up for the test, each delivered in its own file, hours apart.
+    runs = [made_up_counter_records(t0 + dt.timedelta(hours=3 * k), 10 * k,
+                                    [b'{"number": %d}' % i for i in range(3)])
+            for k in range(3)]
+    topic = str(tmp_path / "topic")
+    for i, run in enumerate(runs):
+        write_capture(topic, f"part-{i}.parquet", run)
+    got = counter.counter_sessions(spark, TopicSource(path=topic, max_per_trigger=1),
+                                   str(tmp_path / "s"), str(tmp_path / "ckpt")).collect()
+    expected = sessions_by_brute_force(runs[0] + runs[1] + runs[2])
+    assert len(expected) == 3
+    assert_same_rows(rows_utc(got), expected, "sessions across batches")

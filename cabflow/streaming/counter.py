@@ -83,7 +83,9 @@ def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame
 
     Works on batch and streaming frames. A session window ends ``gap`` after its
     last record, and Spark merges windows whose end meets the next one's start,
-    so records exactly ``gap`` apart share a session.
+    so records exactly ``gap`` apart share a session. The exact distinct count
+    keeps a session's set of valid numbers, which is bounded by the numbers a run
+    counts through (0 to 1999 per producer run), not by how many messages arrive.
     """
     window = F.session_window("timestamp", gap)
     valid = F.col("is_valid")

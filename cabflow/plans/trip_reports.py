@@ -74,18 +74,16 @@ FROM trips GROUP BY 1, 2
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean distance between pickup and drop-off boroughs.
 
-    Trips are first reduced to (pickup id, drop-off id) partial sums, then the
-    zone-pair table - at most zones x zones rows - is labelled and regrouped.
+    Both zone sides are broadcast, so every trip is labelled where it is read
+    (two hash lookups) and the partial aggregate of each task holds at most
+    boroughs x boroughs rows; only those cross the single shuffle.
     """
-    pairs = (trips.where(F.col("DOLocationID").isNotNull())
-             .groupBy("PULocationID", "DOLocationID")
-             .agg(_count().alias("trips"), F.sum("total_amount").alias("revenue"),
-                  F.sum("trip_distance").alias("distance"),
-                  F.count("trip_distance").alias("n_distance")))
-    labelled = join_both_sides(pairs, clean_zones(zones), columns=("Borough",))
+    labelled = join_both_sides(trips.select("PULocationID", "DOLocationID", "total_amount",
+                                            "trip_distance"),
+                               clean_zones(zones), columns=("Borough",))
     return (labelled.groupBy("pickup_borough", "dropoff_borough")
-            .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"),
-                 (F.sum("distance") / F.sum("n_distance")).alias("avg_distance")))
+            .agg(_count().alias("trips"), F.sum("total_amount").alias("revenue"),
+                 F.avg("trip_distance").alias("avg_distance")))
 
 
 BOROUGH_FLOWS_SQL = """
@@ -165,20 +163,18 @@ FROM trips WHERE DOLocationID IS NOT NULL GROUP BY 1, 2
 def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups, riders and revenue per pickup borough and clock hour.
 
-    Trips are first reduced to (pickup id, hour) partial sums - bounded by zones
-    times hours, whatever the trip volume - and only that table meets the zone
-    dimension and is regrouped by borough. Trips whose pickup id has no zone are
-    left out (inner join); borough null tokens read as null.
+    The zone dimension is broadcast, so each trip is labelled where it is read
+    and each task's partial aggregate holds boroughs x hours rows, whatever the
+    trip volume or how many trips one zone holds. Trips whose pickup id has no
+    zone are left out (inner join); borough null tokens read as null.
     """
-    per_zone = (trips.groupBy("PULocationID", hour_start(PICKUP).alias("pickup_hour"))
-                .agg(_count().alias("pickups"),
-                     F.sum("passenger_count").alias("passengers"),
-                     F.sum("total_amount").alias("revenue")))
-    labelled = join_zone_side(per_zone, clean_zones(zones), "PULocationID", "pickup",
-                              ("Borough",))
+    labelled = join_zone_side(
+        trips.select("PULocationID", hour_start(PICKUP).alias("pickup_hour"),
+                     "passenger_count", "total_amount"),
+        clean_zones(zones), "PULocationID", "pickup", ("Borough",))
     return (labelled.groupBy("pickup_borough", "pickup_hour")
-            .agg(F.sum("pickups").alias("pickups"), F.sum("passengers").alias("passengers"),
-                 F.sum("revenue").alias("revenue")))
+            .agg(_count().alias("pickups"), F.sum("passenger_count").alias("passengers"),
+                 F.sum("total_amount").alias("revenue")))
 
 
 BOROUGH_HOURLY_DEMAND_SQL = """

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions towards the advisory size rather than keeping
+    # as many as there are cores: fewer, fuller tasks on a large cluster.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,6 +40,15 @@ def build_session(app_name: str = "cabflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``: enough that
+    each holds about ``partition_bytes`` before any reduction, so no task has to
+    spill its share of the largest shuffle. Adaptive execution coalesces the
+    partitions that turn out small (after map-side combining most do)."""
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -29,16 +29,24 @@ class TopicSource:
     ``fmt="kafka"`` takes ``options`` such as ``kafka.bootstrap.servers`` and
     ``subscribe``; any file format reads ``path`` (a folder or glob) with the
     record schema. ``max_per_trigger`` throttles each micro-batch.
+
+    A Kafka micro-batch would otherwise get one task per topic partition, and a
+    partition holding most records (one vendor fills most of the ride topic)
+    would be decoded by one task; ``min_partitions`` (default: the cluster's
+    parallelism) makes Spark split large partitions into offset ranges.
     """
 
     path: str | None = None
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "kafka":
-            reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+            reader = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
+                      .option("minPartitions", self.min_partitions
+                              or spark.sparkContext.defaultParallelism))
             if self.max_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", self.max_per_trigger)
             return reader.options(**self.options).load()
@@ -50,6 +58,8 @@ class TopicSource:
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "kafka":
             return (spark.read.format("kafka").option("startingOffsets", "earliest")
+                    .option("minPartitions", self.min_partitions
+                            or spark.sparkContext.defaultParallelism)
                     .options(**self.options).load())
         return spark.read.format(self.fmt).schema(BROKER_RECORD_SCHEMA).options(
             **self.options).load(self.path)

@@ -16,8 +16,8 @@ import pytest
 from cabflow.streaming import counter, rides
 from cabflow.streaming.broker import TopicSource
 from cabflow.sources.tables import read_landed_lines, read_table
-from tests import avro_reference as AR
-from tests import landed_reference as LR
+from tests import plain_avro as AR
+from tests import plain_csv as LR
 from tests.compare import assert_same_rows
 
 UTC = dt.timezone.utc

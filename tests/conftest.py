@@ -16,8 +16,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-from cabflow.session import build_session  # noqa: E402
-
 TABLES = ("trips", "zones", "landed_lines", "ride_messages", "counter_messages", "avro_schemas")
 
 
@@ -45,6 +43,8 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from cabflow.session import build_session
+
     # Python workers import the package from the repository root.
     os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = build_session("cabflow-tests", master="local[8]", shuffle_partitions=8)

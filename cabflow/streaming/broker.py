@@ -55,14 +55,32 @@ class TopicSource:
             reader = reader.option("maxFilesPerTrigger", self.max_per_trigger)
         return reader.options(**self.options).load(self.path)
 
-    def read_batch(self, spark: SparkSession) -> DataFrame:
+    def read_batch(self, spark: SparkSession, since=None) -> DataFrame:
+        """Every record of the topic, or with ``since`` (a datetime) those whose
+        broker time is at or after it. Kafka then starts each partition at the
+        first offset with such a time; file captures skip row groups by the
+        time filter."""
         if self.fmt == "kafka":
-            return (spark.read.format("kafka").option("startingOffsets", "earliest")
-                    .option("minPartitions", self.min_partitions
-                            or spark.sparkContext.defaultParallelism)
-                    .options(**self.options).load())
-        return spark.read.format(self.fmt).schema(BROKER_RECORD_SCHEMA).options(
-            **self.options).load(self.path)
+            reader = (spark.read.format("kafka")
+                      .option("minPartitions", self.min_partitions
+                              or spark.sparkContext.defaultParallelism))
+            if since is None:
+                reader = reader.option("startingOffsets", "earliest")
+            else:
+                reader = reader.option("startingTimestamp", str(_epoch_millis(since)))
+            records = reader.options(**self.options).load()
+        else:
+            records = spark.read.format(self.fmt).schema(BROKER_RECORD_SCHEMA).options(
+                **self.options).load(self.path)
+        if since is not None:
+            records = records.where(F.col("timestamp") >= F.lit(since))
+        return records
+
+
+def _epoch_millis(ts) -> int:
+    """Milliseconds since the epoch; a naive datetime is read as local time, the
+    way PySpark hands out timestamp values."""
+    return int(ts.timestamp() * 1000)
 
 
 def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:

@@ -77,6 +77,14 @@ SESSION_COLUMNS = ["session_start", "session_end", "messages", "valid_messages",
                    "distinct_numbers", "min_number", "max_number"]
 
 
+def _duration(text: str):
+    """A ``"<n> <unit>"`` duration (seconds, minutes, hours or days) as a timedelta."""
+    import datetime as dt
+    amount, unit = text.split()
+    unit = unit.rstrip("s")
+    return dt.timedelta(**{f"{unit}s": float(amount)})
+
+
 def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Sessions of records whose consecutive broker times differ by at most ``gap``,
     per topic.
@@ -126,10 +134,14 @@ def counter_sessions(spark: SparkSession, source: TopicSource, sink: str, checkp
     if not flush_open:
         return closed
     cutoff = closed.agg(F.max("session_end").alias("c")).first().c
-    tail = unique_records(source.read_batch(spark))
-    if cutoff is not None:
-        tail = tail.where(F.col("timestamp") > F.lit(cutoff))
-    return closed.unionByName(summarize_sessions(decode_counters(tail), gap))
+    if cutoff is None:
+        tail = source.read_batch(spark)
+    else:
+        # Only records after the last closed session belong to open ones; the read
+        # starts there (less the lateness allowance, as times may be set back).
+        since = cutoff - _duration(delay)
+        tail = source.read_batch(spark, since).where(F.col("timestamp") > F.lit(cutoff))
+    return closed.unionByName(summarize_sessions(decode_counters(unique_records(tail)), gap))
 
 
 # ---------------------------------------------------------------------------

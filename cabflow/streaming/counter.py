@@ -78,11 +78,14 @@ SESSION_COLUMNS = ["session_start", "session_end", "messages", "valid_messages",
 
 
 def _duration(text: str):
-    """A ``"<n> <unit>"`` duration (seconds, minutes, hours or days) as a timedelta."""
+    """An interval written as ``"<n> <unit>"`` pairs (``"1 hour 30 minutes"``;
+    units from microseconds to weeks) as a timedelta."""
     import datetime as dt
-    amount, unit = text.split()
-    unit = unit.rstrip("s")
-    return dt.timedelta(**{f"{unit}s": float(amount)})
+    parts = text.split()
+    total = dt.timedelta()
+    for amount, unit in zip(parts[::2], parts[1::2]):
+        total += dt.timedelta(**{unit.lower().rstrip("s") + "s": float(amount)})
+    return total
 
 
 def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame:

@@ -105,7 +105,7 @@ def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet"
     partition (a filter the Parquet scan skips row groups with), so the check
     reads a sliver of the sink however large it grows, keeps no state, and never
     drops a record for arriving late. A replayed batch ignores its own earlier
-    attempt, which its overwrite replaces.
+    attempt, so it selects the same records again.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(RECORD_ID)

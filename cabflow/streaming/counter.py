@@ -2,9 +2,10 @@
 
 Producing emits the numbers 0..n-1 (a batch range, or a stream from the rate
 source throttled to a number of messages per second) as JSON records; the
-captured topic can also be republished, valid numbers only. Consuming decodes each distinct record (bad messages are kept, flagged and
-copied with their raw text to a reject table) and delivers it once across
-restarts. Sessions group the messages into producer runs by gaps in broker time.
+captured topic can also be republished, valid numbers only. Consuming decodes
+each distinct record (bad messages are kept, flagged and copied with their raw
+text to a reject table) and delivers it once across restarts. Sessions group
+the messages into producer runs by gaps in broker time.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def consume_counters(spark: SparkSession, source: TopicSource, sink: str, reject
 
     A restart on the same checkpoint resumes after the last committed batch; each
     batch writes only records no earlier batch wrote (:func:`new_records`), and a
-    replayed batch overwrites its own output, so each record lands once.
+    replayed batch keeps what its first attempt completed, so each record lands
+    once.
     """
     decoded = decode_counters(source.read_stream(spark))
 
@@ -122,9 +124,10 @@ def counter_sessions(spark: SparkSession, source: TopicSource, sink: str, checkp
 
     The stream keeps open sessions in checkpointed state and appends each
     session to ``sink`` once the watermark (newest time minus ``delay``, shared
-    with the de-duplication) passes its end plus ``gap``. With ``flush_open`` the sessions still open when the
-    backlog ends are summarized from the records after the last closed session,
-    as a bounded backlog never closes them.
+    with the de-duplication) passes its end plus ``gap``. With ``flush_open``
+    the sessions still open when the backlog ends are summarized from the
+    records after the last closed session, as a bounded backlog never closes
+    them.
     """
     decoded = decode_counters(unique_records(source.read_stream(spark), delay))
     sessions = summarize_sessions(decoded, gap)

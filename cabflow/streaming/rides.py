@@ -106,9 +106,9 @@ def consume_rides(spark: SparkSession, source: TopicSource, registry: Registry,
     ``sink`` and failed ones (raw bytes and reason) to ``rejects``.
 
     Each micro-batch writes only records no earlier batch wrote
-    (:func:`new_records`) and overwrites its own folder when replayed, so a
-    restart on the same checkpoint neither loses nor repeats records. Returns
-    the sink's rows.
+    (:func:`new_records`), and a replayed batch keeps what its first attempt
+    completed (:func:`batch_writer`), so a restart on the same checkpoint neither
+    loses nor repeats records. Returns the sink's rows.
     """
     decoded = decode_rides(source.read_stream(spark), registry)
 
@@ -130,7 +130,8 @@ def decoded_rides_stream(spark: SparkSession, decoded: str) -> DataFrame:
     return spark.readStream.schema(RIDE_TABLE_SCHEMA).parquet(decoded)
 
 
-def vendor_totals_stream(spark: SparkSession, decoded: str, sink: str, checkpoint: str) -> DataFrame:
+def vendor_totals_stream(spark: SparkSession, decoded: str, sink: str,
+                         checkpoint: str) -> DataFrame:
     """Running per-vendor totals over the decoded ride table, kept in the
     checkpointed aggregation state.
 
@@ -315,7 +316,8 @@ def ride_stream_minute_counts_from_tables(spark: SparkSession, folder: str) -> D
 
 
 def ride_reject_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reject_summary(read_table(spark, folder, "ride_messages", spread=True), _registry(spark, folder))
+    return reject_summary(read_table(spark, folder, "ride_messages", spread=True),
+                          _registry(spark, folder))
 
 
 def ride_stream_produce_from_tables(spark: SparkSession, folder: str) -> DataFrame:

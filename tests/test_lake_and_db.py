@@ -156,7 +156,8 @@ def test_monthly_job_loads_then_publishes(spark, trips, zones, tmp_path):
 
 def test_csv_load_appends_valid_lines_and_replaces_zones(spark, tmp_path):
     header = ",".join(TRIP_COLUMNS)
-    good = "2,2024-01-09 02:45:36,2024-01-09 03:00:09,1.0,3.35,1.0,N,43,1,2,19.8,1.0,0.5,0.0,0.0,1.0,24.8,2.5,0.0"
+    good = ("2,2024-01-09 02:45:36,2024-01-09 03:00:09,1.0,3.35,1.0,N,43,1,2,19.8,1.0,0.5,"
+            "0.0,0.0,1.0,24.8,2.5,0.0")
     # Landed files made up for the test: one trip file and the quoted zone file.
     rows = [("trips_2024-01_b0.csv", 1, header), ("trips_2024-01_b0.csv", 2, good),
             ("trips_2024-01_b0.csv", 3, good.replace(",1.0,3.35", ",two,3.35")),

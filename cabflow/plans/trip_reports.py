@@ -480,6 +480,46 @@ FROM trips GROUP BY 1
 """
 
 
+def weekday_hour_demand(trips: DataFrame) -> DataFrame:
+    """Trips, mean total and mean minutes per pickup day of week and clock hour,
+    the weekly demand pattern (days numbered 1 = Monday to 7 = Sunday).
+
+    A small grid (7 x 24 groups), so every task's partial aggregate is tiny.
+    """
+    return (trips.groupBy((F.weekday(F.to_date(PICKUP)) + 1).cast("int").alias("pickup_weekday"),
+                          F.hour(PICKUP).cast("int").alias("pickup_hour_of_day"))
+            .agg(_count().alias("trips"), F.avg("total_amount").alias("avg_total"),
+                 F.avg(duration_minutes(PICKUP, DROPOFF)).alias("avg_minutes")))
+
+
+WEEKDAY_HOUR_DEMAND_SQL = """
+SELECT CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS pickup_weekday,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour_of_day,
+       count(*) AS trips, avg(total_amount) AS avg_total,
+       avg((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0)
+         AS avg_minutes
+FROM trips GROUP BY 1, 2
+"""
+
+
+def payment_mix_by_month(trips: DataFrame) -> DataFrame:
+    """Trips, their share of the month and revenue per payment type in each
+    delivered month, to follow the move between cash and card."""
+    counts = (trips.groupBy("file_month", "payment_type")
+              .agg(_count().alias("trips"), F.sum("total_amount").alias("revenue")))
+    month = Window.partitionBy("file_month")
+    return counts.select("file_month", "payment_type", "trips",
+                         (F.col("trips") / F.sum("trips").over(month)).alias("share"), "revenue")
+
+
+PAYMENT_MIX_BY_MONTH_SQL = """
+SELECT file_month, payment_type, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY file_month) AS share,
+       sum(total_amount) AS revenue
+FROM trips GROUP BY 1, 2
+"""
+
+
 def daily_trip_volume_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return daily_trip_volume(read_trips(spark, folder))
 
@@ -554,3 +594,11 @@ def borough_hourly_demand_from_tables(spark: SparkSession, folder: str) -> DataF
 
 def fare_per_mile_by_route_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return fare_per_mile_by_route(read_trips(spark, folder))
+
+
+def weekday_hour_demand_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return weekday_hour_demand(read_trips(spark, folder))
+
+
+def payment_mix_by_month_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_mix_by_month(read_trips(spark, folder))

@@ -38,6 +38,8 @@ CASES = [
     (trip_reports.passenger_count_mix_from_tables, trip_reports.PASSENGER_COUNT_MIX_SQL),
     (trip_reports.borough_hourly_demand_from_tables, trip_reports.BOROUGH_HOURLY_DEMAND_SQL),
     (trip_reports.fare_per_mile_by_route_from_tables, trip_reports.FARE_PER_MILE_BY_ROUTE_SQL),
+    (trip_reports.weekday_hour_demand_from_tables, trip_reports.WEEKDAY_HOUR_DEMAND_SQL),
+    (trip_reports.payment_mix_by_month_from_tables, trip_reports.PAYMENT_MIX_BY_MONTH_SQL),
     (sketches.approx_top_routes_from_tables, sketches.APPROX_TOP_ROUTES_SQL),
     (trip_quality.trip_quality_report_from_tables, trip_quality.TRIP_QUALITY_REPORT_SQL),
     (trip_quality.duplicate_trip_rows_from_tables, trip_quality.DUPLICATE_TRIP_ROWS_SQL),

@@ -104,13 +104,24 @@ def csv_text_columns(df: DataFrame, keep_fraction: bool = True) -> list[Column]:
 
 
 def write_csv(df: DataFrame, path: str, keep_fraction: bool = True,
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", partition_by: str | None = None) -> None:
     """Write ``df`` as CSV files with a header under ``path``; nulls are empty fields.
 
     The committer leaves the completion marker only when every task succeeded.
+    With ``partition_by`` each value of that column gets its own folder and an
+    overwrite replaces only the folders the data holds.
     """
-    (df.select(*csv_text_columns(df, keep_fraction))
-     .write.mode(mode).option("header", True).option("emptyValue", "").csv(path))
+    writer = (df.select(*csv_text_columns(df, keep_fraction))
+              .write.mode(mode).option("header", True).option("emptyValue", ""))
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a completion marker), and any missing parent folders."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
 
 
 def write_csv_if_incomplete(df: DataFrame, path: str, keep_fraction: bool = True) -> bool:

@@ -247,3 +247,26 @@ def test_double_text_reads_back_to_the_same_value(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", double_column_text(F.col("x")).alias("t")).collect():
         assert float(r.t) == r.x and "." in r.t
+
+
+def test_backfill_publishes_in_one_pass_and_keeps_complete_periods(spark, trips, zones,
+                                                                   tmp_path):
+    root = str(tmp_path / "lake")
+    periods = ["2024-01", "2024-02", "2030-01"]
+    assert ingest.lake_publish_months(trips, zones, root, periods) == dict.fromkeys(periods, True)
+    first = lake.period_path(root, "trips", "2024-01")
+    second = lake.period_path(root, "trips", "2024-02")
+    kept = sorted(os.listdir(first))
+    os.remove(os.path.join(second, SUCCESS_MARKER))
+    again = ingest.lake_publish_months(trips, zones, root, periods)
+    assert again == {"2024-01": False, "2024-02": True, "2030-01": False}
+    assert sorted(os.listdir(first)) == kept
+    for period in ("2024-01", "2024-02"):
+        assert_same_rows(lake.read_period(spark, root, "trips", period).collect(),
+                         month_rows(trips, period))
+        assert_same_rows(lake.read_period(spark, root, "zones", period).collect(),
+                         clean_zones(zones).collect())
+    got = {(r.table, r.period): (r.rows, r.complete)
+           for r in lake.period_inventory(spark, root).collect()}
+    assert got[("trips", "2030-01")] == (0, True) and got[("trips", "2024-02")] == (2, True)
+    assert got[("zones", "2030-01")] == (6, True)

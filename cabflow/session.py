@@ -74,9 +74,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run Arrow-batch functions.
 
     Where the package is installed on every node this is not needed; otherwise a
-    zip of it is written once per application below the shared root and added
-    with ``addPyFile``, which distributes it to every executor.
+    zip of it is written once per application below the shared root (any Hadoop
+    file system) and added with ``addPyFile``, which distributes it to every
+    executor.
     """
+    import io
     import os
     import zipfile
 
@@ -85,20 +87,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        raise RuntimeError("install the cabflow package on the cluster nodes "
-                           f"(cannot stage it under {root})")
-    target_dir = os.path.join(local_root, "cabflow", f"pyfiles-{app}-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "cabflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
-    sc.addPyFile(archive)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_root(spark)}/cabflow/pyfiles-{app}-{uuid.uuid4().hex[:8]}/cabflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add(app)

@@ -96,16 +96,39 @@ def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet") -> DataFrame:
-    """The records of one micro-batch that no earlier batch wrote to ``sink``.
+# Layout of a once-only record sink: records sit under their topic partition and
+# a block of offsets, then the micro-batch that wrote them, so a batch looking for
+# earlier copies lists only the blocks its offsets fall in.
+TOPIC_PARTITION = "topic_partition"
+OFFSET_BLOCK = "offset_block"
+BATCH_ID = "batch_id"
+DEFAULT_BLOCK_OFFSETS = 1_000_000
+_DONE_BATCHES = "_batches"
+
+
+def _block_paths(spark: SparkSession, sink: str, spans, block_offsets: int) -> list[str]:
+    from cabflow.sources.files import path_exists
+    paths = []
+    for r in spans:
+        for block in range(r.lo // block_offsets, r.hi // block_offsets + 1):
+            path = f"{sink}/{TOPIC_PARTITION}={r.partition}/{OFFSET_BLOCK}={block}"
+            if path_exists(spark, path):
+                paths.append(path)
+    return paths
+
+
+def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet",
+                block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """The records of one micro-batch that no earlier batch wrote to ``sink``
+    (a sink written by :func:`record_sink_writer`).
 
     Copies inside the batch collapse to one row; copies of records an earlier
-    batch delivered are removed by an anti-join on the record id. The earlier
-    ids are read only within the offset span this batch covers in each topic
-    partition (a filter the Parquet scan skips row groups with), so the check
-    reads a sliver of the sink however large it grows, keeps no state, and never
-    drops a record for arriving late. A replayed batch ignores its own earlier
-    attempt, so it selects the same records again.
+    batch delivered are removed by an anti-join on the record id. Only the
+    offset blocks this batch's offsets fall in are listed and read, filtered to
+    the offset span it covers in each topic partition, so the check stays small
+    however long the stream runs, keeps no state, and never drops a record for
+    arriving late. A replayed batch ignores its own earlier attempt, so it
+    selects the same records again.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(RECORD_ID)
@@ -115,16 +138,42 @@ def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet"
     # One row per topic partition in the batch: bounded by the topic's partition count.
     spans = (batch.groupBy("topic", "partition")
              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
-    if not spans:
+    paths = _block_paths(spark, sink, spans, block_offsets)
+    if not paths:
         return batch
     in_span = reduce(or_, [(F.col("topic") == r.topic) & (F.col("partition") == r.partition)
                            & F.col("offset").between(r.lo, r.hi) for r in spans])
-    earlier = (spark.read.format(fmt).load(sink)
-               .where((F.col("batch_id") != F.lit(batch_id)) & in_span)
+    earlier = (spark.read.format(fmt).option("basePath", sink).load(paths)
+               .where((F.col(BATCH_ID) != F.lit(batch_id)) & in_span)
                .select(*RECORD_ID))
     return batch.join(earlier, RECORD_ID, "left_anti")
 
 
+def record_sink_writer(path: str, fmt: str = "parquet",
+                       block_offsets: int = DEFAULT_BLOCK_OFFSETS):
+    """``foreachBatch`` body writing broker records (with ``partition`` and
+    ``offset``) to ``path`` under ``topic_partition=/offset_block=/batch_id=``.
+
+    Each batch's folders are replaced whole (dynamic partition overwrite), then
+    the batch is marked done under ``_batches``; a replay of a batch marked done
+    writes nothing, so streams reading ``path`` never see its files change.
+    """
+    from cabflow.sources.files import path_exists, touch
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        done = f"{path}/{_DONE_BATCHES}/{batch_id}"
+        if path_exists(spark, done):
+            return
+        out = df.select("*", F.col("partition").alias(TOPIC_PARTITION),
+                        F.floor(F.col("offset") / F.lit(block_offsets)).alias(OFFSET_BLOCK),
+                        F.lit(batch_id).cast("bigint").alias(BATCH_ID))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(TOPIC_PARTITION, OFFSET_BLOCK, BATCH_ID).format(fmt).save(path))
+        touch(spark, done)
+    return write
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start ``writer`` on ``checkpoint``, process everything available, stop."""
     query = (writer.option("checkpointLocation", checkpoint)

@@ -19,6 +19,7 @@ from cabflow.streaming.broker import (
     TopicSource,
     batch_writer,
     new_records,
+    record_sink_writer,
     read_batches,
     run_to_end,
     unique_records,
@@ -65,7 +66,7 @@ def consume_counters(spark: SparkSession, source: TopicSource, sink: str, reject
 
     def write(df: DataFrame, batch_id: int) -> None:
         fresh = new_records(df, batch_id, sink).persist()
-        batch_writer(sink)(fresh.select(*COUNTER_OUTPUT), batch_id)
+        record_sink_writer(sink)(fresh.select(*COUNTER_OUTPUT), batch_id)
         batch_writer(rejects)(fresh.where(~F.col("is_valid")).select(
             "topic", "partition", "offset", "timestamp",
             F.col("value").cast("string").alias("raw_text")), batch_id)

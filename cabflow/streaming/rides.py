@@ -25,6 +25,7 @@ from cabflow.streaming.broker import (
     batch_writer,
     latest_per_key,
     new_records,
+    record_sink_writer,
     read_batches,
     run_to_end,
 )
@@ -114,7 +115,7 @@ def consume_rides(spark: SparkSession, source: TopicSource, registry: Registry,
 
     def write(df: DataFrame, batch_id: int) -> None:
         fresh = new_records(df, batch_id, sink).persist()
-        batch_writer(sink)(fresh.select(*RIDE_OUTPUT), batch_id)
+        record_sink_writer(sink)(fresh.select(*RIDE_OUTPUT), batch_id)
         batch_writer(rejects)(fresh.where(F.col("error").isNotNull())
                               .select("topic", "partition", "offset", "timestamp", "key",
                                       "value", F.col("error").alias("reason")), batch_id)

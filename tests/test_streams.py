@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.streaming import counter, rides
 from cabflow.streaming.broker import TopicSource
@@ -25,6 +26,8 @@ ARROW_RECORD = pa.schema([
     ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
     ("partition", pa.int32()), ("offset", pa.int64()),
     ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+ARROW_RECORD_DDL = ("key binary, value binary, topic string, partition int, offset bigint, "
+                    "timestamp timestamp, timestampType int")
 VALUE_NAMES = ["vendorId", "passenger_count", "trip_distance", "payment_type", "total_amount"]
 
 
@@ -379,7 +382,12 @@ def test_throttled_consume_spreads_over_batches_and_keeps_each_record_once(spark
     work = str(tmp_path / "work")
     got = counter.consume_counters(spark, TopicSource(path=topic, max_per_trigger=1),
                                    f"{work}/out", f"{work}/rejects", f"{work}/ckpt").collect()
-    assert sorted(os.listdir(f"{work}/out")) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    done = sorted(n for n in os.listdir(f"{work}/out/_batches") if not n.startswith("."))
+    assert done == ["0", "1", "2"]
+    blocks = os.listdir(f"{work}/out/topic_partition=0")
+    assert blocks == ["offset_block=0"]
+    batches = sorted(os.listdir(f"{work}/out/topic_partition=0/offset_block=0"))
+    assert batches == ["batch_id=0", "batch_id=1", "batch_id=2"]
     assert_same_rows(rows_utc(got), expected_counters(parts[0] + parts[1] + parts[2]),
                      "throttled consume")
 
@@ -398,3 +406,26 @@ def test_sessions_close_across_batches(spark, tmp_path):
     expected = sessions_by_brute_force(runs[0] + runs[1] + runs[2])
     assert len(expected) == 3
     assert_same_rows(rows_utc(got), expected, "sessions across batches")
+
+
+def test_once_sink_reads_only_the_offset_blocks_a_batch_touches(spark, tmp_path):
+    from cabflow.streaming import broker
+    start = dt.datetime(2024, 6, 1, 0, 0, tzinfo=UTC)
+    records = made_up_counter_records(start, 0, [b'{"number": %d}' % i for i in range(10)])
+    sink = str(tmp_path / "sink")
+    write = broker.record_sink_writer(sink, block_offsets=4)
+    first = spark.createDataFrame(records[:6], ARROW_RECORD_DDL)
+    write(broker.new_records(first, 0, sink, block_offsets=4), 0)
+    # Batch 1 repeats offset 5 (block 1) and adds offsets 6..9 (blocks 1 and 2).
+    second = spark.createDataFrame(records[5:], ARROW_RECORD_DDL)
+    spans = second.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    paths = broker._block_paths(spark, sink, spans, 4)
+    assert [p.rsplit("/", 2)[-2:] for p in paths] == [["topic_partition=0", "offset_block=1"]]
+    fresh = broker.new_records(second, 1, sink, block_offsets=4)
+    assert sorted(r.offset for r in fresh.collect()) == [6, 7, 8, 9]
+    write(fresh, 1)
+    # Replaying a batch marked done writes nothing new.
+    write(broker.new_records(second, 1, sink, block_offsets=4), 1)
+    stored = sorted(r.offset for r in broker.read_batches(spark, sink).collect())
+    assert stored == list(range(10))

@@ -72,3 +72,20 @@ def test_spreading_touches_only_thin_scans(spark, folder):
     wide = spark.range(0, 1000, numPartitions=2 * spark.sparkContext.defaultParallelism)
     assert spread_thin_scan(wide) is wide
     assert spread_thin_scan(thin, min_partitions=1) is thin
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    from cabflow.operators.dimension import fits_broadcast
+    # A made-up dimension of ten rows with 1,000-character names.
+    dim = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "id bigint, name string")
+    assert fits_broadcast(dim)
+    assert not fits_broadcast(dim, max_rows=9)
+    assert not fits_broadcast(dim, max_bytes=10 * 1000)
+    assert fits_broadcast(dim, max_bytes=10 * 1008)
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from cabflow.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
+    assert shuffle_partitions_for(10 * 1024 ** 3, partition_bytes=1024 ** 3, minimum=1) == 10

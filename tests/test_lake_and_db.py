@@ -270,3 +270,37 @@ def test_backfill_publishes_in_one_pass_and_keeps_complete_periods(spark, trips,
            for r in lake.period_inventory(spark, root).collect()}
     assert got[("trips", "2030-01")] == (0, True) and got[("trips", "2024-02")] == (2, True)
     assert got[("zones", "2030-01")] == (6, True)
+
+
+def test_the_four_questions_agree_across_source_lake_and_database(spark, data_root, tmp_path):
+    from cabflow.plans import analytics
+    from cabflow.sources.tables import read_trips, read_zones
+    folder = os.path.join(data_root, "sf0.001")
+    source, zones = read_trips(spark, folder), read_zones(spark, folder)
+    periods = sorted(r.file_month for r in source.select("file_month").distinct().collect())
+    root = str(tmp_path / "lake")
+    ingest.lake_publish_months(source, zones, root, periods)
+    db = ingest.Database.local()
+    for period in periods:
+        ingest.ingest_month_to_db(source, period, db, str(tmp_path / "staging"))
+    jdbc.replace_table(zones, db.url, db.zone_table, db.driver)
+    copies = {
+        "source": source.select(*TRIP_COLUMNS),
+        "lake": lake.read_table(spark, root, "trips").select(*TRIP_COLUMNS),
+        "database": jdbc.read_table(spark, db.url, db.trip_table, db.driver,
+                                    "PULocationID", 1, 265, 4),
+    }
+    zone_copies = {"source": zones, "lake": zones,
+                   "database": jdbc.read_table(spark, db.url, db.zone_table, db.driver)}
+    answers = {}
+    for name, trips_copy in copies.items():
+        z = zone_copies[name]
+        answers[name] = [
+            [tuple(r) for r in analytics.trips_on_day(trips_copy).collect()],
+            [tuple(r) for r in analytics.max_tip_by_day(trips_copy).collect()],
+            [tuple(r) for r in analytics.top_destinations(trips_copy, z).collect()],
+            [tuple(r) for r in analytics.costliest_routes(trips_copy, z).collect()],
+        ]
+    assert answers["lake"] == answers["source"]
+    assert answers["database"] == answers["source"]
+    assert answers["source"][3]

@@ -304,3 +304,25 @@ def test_the_four_questions_agree_across_source_lake_and_database(spark, data_ro
     assert answers["lake"] == answers["source"]
     assert answers["database"] == answers["source"]
     assert answers["source"][3]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_csv_load_stores_exactly_the_valid_lines(spark, data_root, folder_name, tmp_path):
+    from cabflow.sources.tables import read_landed_lines
+    from tests import plain_csv
+    folder = os.path.join(data_root, folder_name)
+    lines = read_landed_lines(spark, folder)
+    first = min(r.file_name for r in lines.select("file_name").distinct().collect()
+                if r.file_name.startswith("trips_"))
+    rows = [(r.file_name, r.line_no, r.line) for r in lines.where(F.col("file_name") == first)
+            .collect()]
+    expected = []
+    for _, _, line, indexed in plain_csv.data_lines(rows):
+        fields = plain_csv.fields_after_index(line, indexed)
+        if plain_csv.reason(fields) is None:
+            expected.append(tuple(plain_csv.typed(fields)))
+    db = ingest.Database.local()
+    load = ingest.ingest_csv_to_db(spark, lines, first, db, str(tmp_path / "load"))
+    stored = jdbc.read_table(spark, db.url, db.trip_table, db.driver).collect()
+    assert load.rows_loaded == len(expected) > 0
+    assert_same_rows(stored, expected)

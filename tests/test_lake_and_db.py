@@ -326,3 +326,20 @@ def test_csv_load_stores_exactly_the_valid_lines(spark, data_root, folder_name,
     stored = jdbc.read_table(spark, db.url, db.trip_table, db.driver).collect()
     assert load.rows_loaded == len(expected) > 0
     assert_same_rows(stored, expected)
+
+
+def test_csv_export_of_stored_trips_reads_back_exactly(spark, data_root, tmp_path):
+    from cabflow.schemas import TRIP_SCHEMA
+    from cabflow.sources.tables import read_trips
+    trips = read_trips(spark, os.path.join(data_root, "sf0.01"))
+    out = str(tmp_path / "export")
+    exported = ingest.trips_csv_export(trips, out, with_index=True)
+    assert sorted(r.row_index for r in exported.select("row_index").collect()) == list(
+        range(trips.count()))
+    back = spark.read.option("header", True).schema(
+        "row_index bigint, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                         for f in TRIP_SCHEMA.fields)).csv(out)
+    whole_seconds = [F.date_trunc("second", F.col(c)).cast("timestamp_ntz").alias(c)
+                     if c.startswith("tpep_") else F.col(c) for c in TRIP_COLUMNS]
+    assert_same_rows(back.select(*TRIP_COLUMNS).collect(),
+                     trips.select(*whole_seconds).collect())

@@ -343,3 +343,16 @@ def test_csv_export_of_stored_trips_reads_back_exactly(spark, data_root, tmp_pat
                      if c.startswith("tpep_") else F.col(c) for c in TRIP_COLUMNS]
     assert_same_rows(back.select(*TRIP_COLUMNS).collect(),
                      trips.select(*whole_seconds).collect())
+
+
+def test_parquet_lake_round_trips_and_lists(spark, trips, zones, tmp_path):
+    root = str(tmp_path / "lake")
+    back = ingest.lake_publish_month(trips, zones, root, "2024-01", fmt="parquet")
+    assert_same_rows([tuple(r)[:-1] for r in back.collect()], month_rows(trips, "2024-01"))
+    ingest.lake_publish_months(trips, zones, root, ["2024-01", "2024-02"], fmt="parquet")
+    assert_same_rows(lake.read_period(spark, root, "trips", "2024-02", "parquet").collect(),
+                     month_rows(trips, "2024-02"))
+    got = {(r.table, r.period): (r.rows, r.complete)
+           for r in lake.period_inventory(spark, root, fmt="parquet").collect()}
+    assert got == {("trips", "2024-01"): (6, True), ("trips", "2024-02"): (2, True),
+                   ("zones", "2024-01"): (6, True), ("zones", "2024-02"): (6, True)}

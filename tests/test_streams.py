@@ -429,3 +429,26 @@ def test_once_sink_reads_only_the_offset_blocks_a_batch_touches(spark, tmp_path)
     write(broker.new_records(second, 1, sink, block_offsets=4), 1)
     stored = sorted(r.offset for r in broker.read_batches(spark, sink).collect())
     assert stored == list(range(10))
+
+
+def test_minute_counts_with_a_delay_finalize_windows(spark, tmp_path):
+    t0 = dt.datetime(2024, 3, 3, 10, 0, 30)
+    # Decoded rides made up for the test: two vendors, one failed record.
+    rows = [("taxi_rides", 1, i, t0 + dt.timedelta(seconds=20 * i), 2, 2, 1, 1.5, 1, 9.5, None)
+            for i in range(6)]
+    rows += [("taxi_rides", 0, 0, t0, 1, 1, 2, 3.0, 2, 12.0, None),
+             ("taxi_rides", 0, 1, t0, None, None, None, None, None, None, "truncated")]
+    decoded = str(tmp_path / "decoded")
+    spark.createDataFrame(rows, rides.RIDE_TABLE_SCHEMA).write.parquet(f"{decoded}/batch_id=0")
+    got = rides.minute_counts_stream(spark, decoded, str(tmp_path / "counts"),
+                                     str(tmp_path / "ckpt"), delay="1 hour").collect()
+    counts = Counter()
+    distance = Counter()
+    for r in rows:
+        if r[-1] is None:
+            key = (r[3].replace(second=0), r[5])
+            counts[key] += 1
+            distance[key] += f64(r[7])
+    expected = [(k[0], k[1], counts[k], distance[k]) for k in counts]
+    assert_same_rows([(r.window_start.replace(tzinfo=None), r.vendorId, r.rides, r.distance)
+                      for r in got], expected)

@@ -183,6 +183,14 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def run_every(writer, checkpoint: str, interval: str = "10 seconds"):
+    """Start ``writer`` on ``checkpoint`` as a long-running query that takes a
+    micro-batch every ``interval`` (with the source's per-trigger limit as its
+    throttle) and return it; ``query.stop()`` ends it cleanly."""
+    return (writer.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
+
+
 def batch_writer(path: str, fmt: str = "parquet"):
     """``foreachBatch`` body writing each micro-batch to ``<path>/batch_id=<id>``.
 

@@ -21,6 +21,7 @@ from cabflow.streaming.broker import (
     new_records,
     record_sink_writer,
     read_batches,
+    run_every,
     run_to_end,
     unique_records,
 )
@@ -52,10 +53,24 @@ def decode_counters(records: DataFrame) -> DataFrame:
                           number.isNotNull().alias("is_valid"))
 
 
+def _counter_batch_writer(sink: str, rejects: str):
+    """``foreachBatch`` body of the counter consumer: the batch's new records,
+    decoded, to ``sink``; invalid ones also to ``rejects`` with their raw text."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = new_records(df, batch_id, sink).persist()
+        record_sink_writer(sink)(fresh.select(*COUNTER_OUTPUT), batch_id)
+        batch_writer(rejects)(fresh.where(~F.col("is_valid")).select(
+            "topic", "partition", "offset", "timestamp",
+            F.col("value").cast("string").alias("raw_text")), batch_id)
+        fresh.unpersist()
+    return write
+
+
 def consume_counters(spark: SparkSession, source: TopicSource, sink: str, rejects: str,
                      checkpoint: str) -> DataFrame:
     """Subscribe from the earliest offset and write every distinct record, decoded,
-    to ``sink``; invalid ones also go to ``rejects`` with their raw text.
+    to ``sink``; invalid ones also go to ``rejects`` with their raw text. Runs
+    over what the topic holds, then returns the sink's rows.
 
     A restart on the same checkpoint resumes after the last committed batch; each
     batch writes only records no earlier batch wrote (:func:`new_records`), and a
@@ -63,17 +78,19 @@ def consume_counters(spark: SparkSession, source: TopicSource, sink: str, reject
     once.
     """
     decoded = decode_counters(source.read_stream(spark))
+    run_to_end(decoded.writeStream.foreachBatch(_counter_batch_writer(sink, rejects)),
+               checkpoint)
+    return read_batches(spark, sink).select(*COUNTER_OUTPUT)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        fresh = new_records(df, batch_id, sink).persist()
-        record_sink_writer(sink)(fresh.select(*COUNTER_OUTPUT), batch_id)
-        batch_writer(rejects)(fresh.where(~F.col("is_valid")).select(
-            "topic", "partition", "offset", "timestamp",
-            F.col("value").cast("string").alias("raw_text")), batch_id)
-        fresh.unpersist()
 
-    run_to_end(decoded.writeStream.foreachBatch(write), checkpoint)
-    return read_batches(spark, sink).select(*COUNTER_OUTPUT)
+def start_counter_consumer(spark: SparkSession, source: TopicSource, sink: str, rejects: str,
+                           checkpoint: str, interval: str = "10 seconds"):
+    """The counter consumer as a long-running query taking a micro-batch every
+    ``interval``; same once-only delivery as :func:`consume_counters`. Returns
+    the running query."""
+    decoded = decode_counters(source.read_stream(spark))
+    return run_every(decoded.writeStream.foreachBatch(_counter_batch_writer(sink, rejects)),
+                     checkpoint, interval)
 
 
 SESSION_COLUMNS = ["session_start", "session_end", "messages", "valid_messages",

@@ -27,6 +27,7 @@ from cabflow.streaming.broker import (
     new_records,
     record_sink_writer,
     read_batches,
+    run_every,
     run_to_end,
 )
 
@@ -101,28 +102,44 @@ RIDE_OUTPUT = ["topic", "partition", "offset", "timestamp", "key_vendorId", "ven
                "passenger_count", "trip_distance", "payment_type", "total_amount", "error"]
 
 
+def _ride_batch_writer(sink: str, rejects: str):
+    """``foreachBatch`` body of the ride consumer: the batch's new records to
+    ``sink``; failed ones also to ``rejects`` with raw bytes and reason."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = new_records(df, batch_id, sink).persist()
+        record_sink_writer(sink)(fresh.select(*RIDE_OUTPUT), batch_id)
+        batch_writer(rejects)(fresh.where(F.col("error").isNotNull())
+                              .select("topic", "partition", "offset", "timestamp", "key",
+                                      "value", F.col("error").alias("reason")), batch_id)
+        fresh.unpersist()
+    return write
+
+
 def consume_rides(spark: SparkSession, source: TopicSource, registry: Registry,
                   sink: str, rejects: str, checkpoint: str) -> DataFrame:
     """Subscribe from the earliest offset, decode, and write decoded records to
-    ``sink`` and failed ones (raw bytes and reason) to ``rejects``.
+    ``sink`` and failed ones (raw bytes and reason) to ``rejects``. Runs over
+    what the topic holds, then returns the sink's rows.
 
     Each micro-batch writes only records no earlier batch wrote
     (:func:`new_records`), and a replayed batch keeps what its first attempt
-    completed (:func:`batch_writer`), so a restart on the same checkpoint neither
-    loses nor repeats records. Returns the sink's rows.
+    completed, so a restart on the same checkpoint neither loses nor repeats
+    records.
     """
     decoded = decode_rides(source.read_stream(spark), registry)
+    run_to_end(decoded.writeStream.foreachBatch(_ride_batch_writer(sink, rejects)), checkpoint)
+    return read_batches(spark, sink).select(*RIDE_OUTPUT)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        fresh = new_records(df, batch_id, sink).persist()
-        record_sink_writer(sink)(fresh.select(*RIDE_OUTPUT), batch_id)
-        batch_writer(rejects)(fresh.where(F.col("error").isNotNull())
-                              .select("topic", "partition", "offset", "timestamp", "key",
-                                      "value", F.col("error").alias("reason")), batch_id)
-        fresh.unpersist()
 
-    run_to_end(decoded.writeStream.foreachBatch(write), checkpoint)
-    return read_batches(spark, sink).select(*RIDE_OUTPUT)
+def start_ride_consumer(spark: SparkSession, source: TopicSource, registry: Registry,
+                        sink: str, rejects: str, checkpoint: str,
+                        interval: str = "10 seconds"):
+    """The ride consumer as a long-running query taking a micro-batch every
+    ``interval``; same once-only delivery as :func:`consume_rides`. Returns the
+    running query."""
+    decoded = decode_rides(source.read_stream(spark), registry)
+    return run_every(decoded.writeStream.foreachBatch(_ride_batch_writer(sink, rejects)),
+                     checkpoint, interval)
 
 
 def decoded_rides_stream(spark: SparkSession, decoded: str) -> DataFrame:

@@ -452,3 +452,34 @@ def test_minute_counts_with_a_delay_finalize_windows(spark, tmp_path):
     expected = [(k[0], k[1], counts[k], distance[k]) for k in counts]
     assert_same_rows([(r.window_start.replace(tzinfo=None), r.vendorId, r.rides, r.distance)
                       for r in got], expected)
+
+
+def test_long_running_consumer_picks_up_new_deliveries_once(spark, tmp_path):
+    import time
+    start = dt.datetime(2024, 2, 20, 7, 0, tzinfo=UTC)
+    # Deliveries made up for the test; the second repeats a record of the first.
+    first = made_up_counter_records(start, 0, [b'{"number": %d}' % i for i in range(3)])
+    second = made_up_counter_records(start + dt.timedelta(seconds=3), 3,
+                                     [b'{"number": 3}', b"oops"]) + [dict(first[2])]
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    write_capture(topic, "part-0.parquet", first)
+    query = counter.start_counter_consumer(spark, TopicSource(path=topic), f"{work}/out",
+                                           f"{work}/rejects", f"{work}/ckpt", "1 second")
+    try:
+        deadline = time.time() + 90
+        wrote_second = False
+        while time.time() < deadline:
+            done = os.path.isdir(f"{work}/out/_batches") and [
+                n for n in os.listdir(f"{work}/out/_batches") if not n.startswith(".")]
+            if done and not wrote_second:
+                write_capture(topic, "part-1.parquet", second)
+                wrote_second = True
+            if wrote_second and os.path.isdir(f"{work}/out"):
+                got = spark.read.parquet(f"{work}/out").collect()
+                if len({r.offset for r in got}) == 5:
+                    break
+            time.sleep(1)
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{work}/out").select(*counter.COUNTER_OUTPUT).collect()
+    assert_same_rows(rows_utc(got), expected_counters(first + second), "long-running consumer")

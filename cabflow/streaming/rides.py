@@ -148,6 +148,15 @@ def decoded_rides_stream(spark: SparkSession, decoded: str) -> DataFrame:
     return spark.readStream.schema(RIDE_TABLE_SCHEMA).parquet(decoded)
 
 
+def _vendor_totals(spark: SparkSession, decoded: str) -> DataFrame:
+    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
+    return ok.groupBy("vendorId").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum(F.col("passenger_count").cast("bigint")).alias("passengers"),
+        F.sum(F.col("trip_distance").cast("double")).alias("distance"),
+        F.sum(F.col("total_amount").cast("double")).alias("revenue"))
+
+
 def vendor_totals_stream(spark: SparkSession, decoded: str, sink: str,
                          checkpoint: str) -> DataFrame:
     """Running per-vendor totals over the decoded ride table, kept in the
@@ -158,17 +167,32 @@ def vendor_totals_stream(spark: SparkSession, decoded: str, sink: str,
     micro-batch appends the vendors it changed; the newest row per vendor is the
     current total. 32-bit values are widened exactly to double before summing.
     """
-    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
-    totals = ok.groupBy("vendorId").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum(F.col("passenger_count").cast("bigint")).alias("passengers"),
-        F.sum(F.col("trip_distance").cast("double")).alias("distance"),
-        F.sum(F.col("total_amount").cast("double")).alias("revenue"))
+    totals = _vendor_totals(spark, decoded)
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
                checkpoint)
     return latest_per_key(read_batches(spark, sink), ["vendorId"])
 
 
+def start_vendor_totals(spark: SparkSession, decoded: str, sink: str, checkpoint: str,
+                        interval: str = "10 seconds"):
+    """:func:`vendor_totals_stream` as a long-running query taking a micro-batch
+    every ``interval``; read the current totals with ``latest_per_key``."""
+    totals = _vendor_totals(spark, decoded)
+    return run_every(totals.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+                     checkpoint, interval)
+
+
+def _minute_counts(spark: SparkSession, decoded: str, delay: str | None) -> DataFrame:
+    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
+    if delay:
+        ok = ok.withWatermark("timestamp", delay)
+    return (ok.groupBy(F.window("timestamp", "1 minute"), "vendorId")
+            .agg(F.count(F.lit(1)).alias("rides"),
+                 F.sum(F.col("trip_distance").cast("double")).alias("distance"))
+            .select(F.col("window.start").alias("window_start"), "vendorId", "rides",
+                    "distance"))
+
+
 def minute_counts_stream(spark: SparkSession, decoded: str, sink: str, checkpoint: str,
                          delay: str | None = None) -> DataFrame:
     """Rides and distance per vendor and one-minute window of broker time, over
@@ -181,19 +205,21 @@ def minute_counts_stream(spark: SparkSession, decoded: str, sink: str, checkpoin
     record and lets Spark drop their state (and records arriving after that). A
     window's row is rewritten while it changes; the newest row per window wins.
     """
-    ok = decoded_rides_stream(spark, decoded).where(F.col("error").isNull())
-    if delay:
-        ok = ok.withWatermark("timestamp", delay)
-    counts = (ok.groupBy(F.window("timestamp", "1 minute"), "vendorId")
-              .agg(F.count(F.lit(1)).alias("rides"),
-                   F.sum(F.col("trip_distance").cast("double")).alias("distance"))
-              .select(F.col("window.start").alias("window_start"), "vendorId", "rides",
-                      "distance"))
+    counts = _minute_counts(spark, decoded, delay)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
                checkpoint)
     return latest_per_key(read_batches(spark, sink), ["window_start", "vendorId"])
 
 
+def start_minute_counts(spark: SparkSession, decoded: str, sink: str, checkpoint: str,
+                        delay: str | None = None, interval: str = "10 seconds"):
+    """:func:`minute_counts_stream` as a long-running query taking a micro-batch
+    every ``interval``; read the current counts with ``latest_per_key``."""
+    counts = _minute_counts(spark, decoded, delay)
+    return run_every(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+                     checkpoint, interval)
+
+
 def reject_summary(records: DataFrame, registry: Registry) -> DataFrame:
     """Distinct records and extra delivered copies per partition and decode outcome.
 

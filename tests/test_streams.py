@@ -483,3 +483,33 @@ def test_long_running_consumer_picks_up_new_deliveries_once(spark, tmp_path):
         query.stop()
     got = spark.read.parquet(f"{work}/out").select(*counter.COUNTER_OUTPUT).collect()
     assert_same_rows(rows_utc(got), expected_counters(first + second), "long-running consumer")
+
+
+def test_long_running_totals_follow_the_decoded_table(spark, tmp_path):
+    import time
+    from cabflow.streaming.broker import latest_per_key, read_batches
+    t0 = dt.datetime(2024, 3, 5, 8, 0, 0)
+    # Decoded rides made up for the test, delivered in two files.
+    first = [("taxi_rides", 1, i, t0, 2, 2, 1, 1.5, 1, 9.5, None) for i in range(3)]
+    second = [("taxi_rides", 0, 0, t0, 1, 1, 3, 2.25, 2, 7.0, None),
+              ("taxi_rides", 0, 1, t0, None, None, None, None, None, None, "bad_magic")]
+    decoded = str(tmp_path / "decoded")
+    spark.createDataFrame(first, rides.RIDE_TABLE_SCHEMA).write.parquet(f"{decoded}/batch_id=0")
+    sink, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    query = rides.start_vendor_totals(spark, decoded, sink, ckpt, interval="1 second")
+    try:
+        deadline, added, got = time.time() + 90, False, {}
+        while time.time() < deadline:
+            if os.path.isdir(sink):
+                got = {r.vendorId: (r.rides, r.passengers, r.distance, r.revenue)
+                       for r in latest_per_key(read_batches(spark, sink), ["vendorId"]).collect()}
+            if got and not added:
+                spark.createDataFrame(second, rides.RIDE_TABLE_SCHEMA).write.parquet(
+                    f"{decoded}/batch_id=1")
+                added = True
+            if 1 in got:
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert got == {2: (3, 3, 4.5, 28.5), 1: (1, 3, 2.25, 7.0)}

@@ -1,2 +1,3 @@
-"""Column expressions used across the jobs. All are built-in Spark functions, so
-they stay inside whole-stage code generation."""
+"""Column expressions used across the jobs, built from Spark's own functions so
+they stay inside whole-stage code generation; and ``avro``, the codec for framed
+Avro records that the streaming jobs run over Arrow batches on the executors."""

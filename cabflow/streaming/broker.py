@@ -1,11 +1,14 @@
-"""Reading broker topics as streams, de-duplicating redeliveries, and running
-queries over a bounded backlog.
+"""Reading broker topics as streams, delivering each record once, and running
+queries over a backlog or on a timed trigger.
 
 A topic is read either from Kafka (``format="kafka"``) or from files holding
 Kafka's record columns (``key``, ``value``, ``topic``, ``partition``,
 ``offset``, ``timestamp``, ``timestampType``). Progress lives in the query's
 checkpoint folder, one per consumer group, so a restart resumes where the last
-committed batch ended.
+committed batch ended. Consumers write through :func:`record_sink_writer` and
+:func:`new_records`, which drop redelivered copies exactly and never drop a
+late record; :func:`unique_records` is the watermark-bounded alternative for
+stateful queries that need one anyway (session windows).
 """
 
 from __future__ import annotations
@@ -88,7 +91,9 @@ def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
 
     On a stream the de-duplication state only covers ``delay`` of broker time
     behind the newest record, so it stays bounded however long the stream runs;
-    redelivered copies carry the original timestamp and fall inside it.
+    redelivered copies carry the original timestamp and fall inside it. Records
+    older than that watermark are dropped, so use it only where broker time runs
+    roughly in offset order (or where a watermark is needed anyway).
     """
     if records.isStreaming:
         return (records.withWatermark("timestamp", delay)

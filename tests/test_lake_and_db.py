@@ -356,3 +356,10 @@ def test_parquet_lake_round_trips_and_lists(spark, trips, zones, tmp_path):
            for r in lake.period_inventory(spark, root, fmt="parquet").collect()}
     assert got == {("trips", "2024-01"): (6, True), ("trips", "2024-02"): (2, True),
                    ("zones", "2024-01"): (6, True), ("zones", "2024-02"): (6, True)}
+
+
+def test_csv_export_of_one_period(spark, trips, tmp_path):
+    out = ingest.trips_csv_export(trips, str(tmp_path / "feb"), period="2024-02")
+    got = sorted(r.tpep_pickup_datetime for r in out.collect())
+    assert got == ["2024-02-01 00:00:00", "2024-02-11 12:00:00"]
+    assert ingest.trips_csv_export(trips, str(tmp_path / "none"), period="2030-01").count() == 0

@@ -89,3 +89,12 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
     assert shuffle_partitions_for(10 * 1024 ** 3, partition_bytes=1024 ** 3, minimum=1) == 10
+
+
+def test_landed_lines_are_parsed_without_a_shuffle(spark, folder):
+    from cabflow.sources import landed_csv
+    lines = spark.read.parquet(os.path.join(folder, "landed_lines.parquet"))
+    plan = executed_plan(landed_csv.scan_typed(lines))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan, plan
+    assert not any(node in plan for node in PYTHON_NODES), plan

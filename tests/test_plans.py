@@ -98,3 +98,20 @@ def test_landed_lines_are_parsed_without_a_shuffle(spark, folder):
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan, plan
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+ONE_SHUFFLE = [
+    trip_reports.daily_trip_volume_from_tables, trip_reports.hourly_zone_demand_from_tables,
+    trip_reports.borough_flows_from_tables, trip_reports.borough_hourly_demand_from_tables,
+    trip_reports.route_stats_by_id_from_tables, trip_reports.weekday_hour_demand_from_tables,
+    analytics.join_both_zones_from_tables, trip_quality.unmatched_zone_trips_from_tables,
+]
+
+
+@pytest.mark.parametrize("query", ONE_SHUFFLE, ids=[q.__name__ for q in ONE_SHUFFLE])
+def test_reports_shuffle_once_after_combining_map_side(spark, folder, query):
+    plan = executed_plan(query(spark, folder))
+    shuffles = plan.count("Exchange hashpartitioning")
+    assert shuffles <= 1, plan
+    if shuffles:
+        assert "HashAggregate" in plan.split("Exchange hashpartitioning", 1)[1], plan

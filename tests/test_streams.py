@@ -500,7 +500,9 @@ def test_long_running_totals_follow_the_decoded_table(spark, tmp_path):
     try:
         deadline, added, got = time.time() + 90, False, {}
         while time.time() < deadline:
-            if os.path.isdir(sink):
+            committed = os.path.isdir(sink) and any(
+                os.path.exists(os.path.join(sink, d, "_SUCCESS")) for d in os.listdir(sink))
+            if committed:
                 got = {r.vendorId: (r.rides, r.passengers, r.distance, r.revenue)
                        for r in latest_per_key(read_batches(spark, sink), ["vendorId"]).collect()}
             if got and not added:

@@ -172,14 +172,19 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6)
     ship_package(docs.sparkSession)
     for block in _blocks(benchmark):
         index = docs.sparkSession.sparkContext.broadcast(LeakIndex(block))
+        docs = docs.where(_holds_none_of(index, coverage)("text"))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def is_clean(texts: pd.Series, index=index) -> pd.Series:
-            return pd.Series([next(index.value.leaks(text or "", coverage), None) is None
-                              for text in texts], dtype=bool)
 
-        docs = docs.where(is_clean("text"))
-    return docs
+def _holds_none_of(index, coverage: float):
+    """A column function telling which texts contain no item of the shared ``index``."""
+
+    @F.pandas_udf("boolean")
+    def is_clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(index.value.leaks(text or "", coverage), None) is None
+                          for text in texts], dtype=bool)
+
+    return is_clean
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

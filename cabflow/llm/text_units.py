@@ -7,7 +7,7 @@ recur, which makes a lookup far cheaper than tokenizing every text anew.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 #: Longer parts are computed each time, so that odd texts cannot fill the memory.
@@ -38,3 +38,16 @@ def splits_cleanly(part: str) -> bool:
     """Whether the single spaces around ``part`` are piece borders: it is not empty and
     has no blank at either end."""
     return bool(part) and not (part[0].isspace() or part[-1].isspace())
+
+
+def in_turns(texts: Iterable[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+    """``texts`` some at a time, so that little is held at once."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text)
+        if size >= characters:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting

@@ -12,21 +12,22 @@ its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from cabflow.llm.subword_ids import WordIds
 from cabflow.llm.tables import read_corpus, stored, tokenizer_file
-from cabflow.llm.text_units import PartCache, splits_cleanly
+from cabflow.llm.text_units import in_turns, splits_cleanly
 from cabflow.session import ship_package
 
 #: Distinct text parts whose ids each Python worker remembers.
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 1_000_000
 END_ID = 0
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -39,22 +40,15 @@ class TokenIds:
     """The ids of whole texts as little-endian 32-bit bytes, by the ``tokenizers`` library."""
 
     def __init__(self, vocabulary: bytes) -> None:
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.parts = PartCache(
-            lambda part: self.whole(f" {part}") if splits_cleanly(part) else None,
-            REMEMBERED_PARTS)
+        self.words = WordIds(vocabulary, REMEMBERED_PARTS)
 
-    def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if splits_cleanly(first):
-            found = list(self.parts.of(rest))
-            if None not in found:
-                return self.whole(first) + b"".join(found)
-        return self.whole(text)
+    def of(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for some in in_turns(texts):
+            parts = [text.split(" ") for text in some]
+            self.words.learn(chain.from_iterable(own[1:] for own in parts))
+            for text, (first, *rest) in zip(some, parts, strict=True):
+                found = list(map(self.words.__getitem__, rest)) if splits_cleanly(first) else [None]
+                yield self.words.text(text) if None in found else self.words.text(first) + b"".join(found)
 
 
 def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -137,8 +131,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokens.ids(text) + end
+            for doc_id, ids in zip(batch["doc_id"], tokens.of(batch["text"]), strict=True):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     length = min(capacity, total - start)

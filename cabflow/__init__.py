@@ -6,7 +6,7 @@ Subpackages:
 * ``functions`` - column expressions (null tokens, labels, money rounding, wall-clock
   times) and the Arrow-batch codec for framed Avro records.
 * ``operators`` - reusable DataFrame operators (guarded zone joins, top-n per group,
-  dense row index, duplicate detection, spreading thin scans).
+  dense row index, duplicate detection).
 * ``plans``     - the named analytical queries and ingestion jobs.
 * ``streaming`` - Structured Streaming consumers and producers for the broker topics.
 """

@@ -67,18 +67,18 @@ ORDER BY est_trips DESC, PULocationID, DOLocationID LIMIT 20
 
 def _row_position(df: DataFrame) -> list[Column] | None:
     """Columns that identify each stored row wherever the files are split: the
-    file name and the row's position in it. None when ``df`` is not a file scan."""
+    path of the file and the row's position in it. None when ``df`` is not a file scan."""
     try:
-        df.select("_metadata.file_name", "_metadata.row_index").schema
+        df.select("_metadata.file_path", "_metadata.row_index").schema
     except AnalysisException:
         return None
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
 def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each trip kept independently with probability ``fraction``.
 
-    Over stored files the draw is a 64-bit hash of the seed, the file name and the
+    Over stored files the draw is a 64-bit hash of the seed, the file's path and the
     row's position in that file, mapped to [0, 1): no shuffle, and the same seed
     over the same files gives the same sample however the files are split into
     tasks (Spark's ``sample`` seeds each task, so its result follows the split).

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabflow.functions.money import to_cents
 from cabflow.functions.times import (
     duration_hours,
     duration_minutes,
@@ -99,21 +100,24 @@ GROUP BY 1, 2
 
 
 def tips_by_payment_type(trips: DataFrame) -> DataFrame:
-    """Tipping per payment type: trips, tipped trips, mean tip and tip share of fares."""
+    """Tipping per payment type: trips, tipped trips, mean tip and tip share of fares.
+
+    The share is null where fares and voids cancel out, which whole cents tell exactly."""
     return (trips.groupBy("payment_type")
             .agg(_count().alias("trips"),
                  F.count(F.when(F.col("tip_amount") > 0, 1)).alias("tipped"),
                  F.avg("tip_amount").alias("avg_tip"),
-                 F.sum("tip_amount").alias("_tips"), F.sum("fare_amount").alias("_fares"))
+                 F.sum("tip_amount").alias("_tips"), F.sum("fare_amount").alias("_fares"),
+                 F.sum(to_cents("fare_amount")).alias("_fare_cents"))
             .select("payment_type", "trips", "tipped", "avg_tip",
-                    F.when(F.col("_fares") != 0, F.col("_tips") / F.col("_fares"))
+                    F.when(F.col("_fare_cents") != 0, F.col("_tips") / F.col("_fares"))
                     .alias("tip_share")))
 
 
 TIPS_BY_PAYMENT_TYPE_SQL = """
 SELECT payment_type, count(*) AS trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped,
        avg(tip_amount) AS avg_tip,
-       CASE WHEN sum(fare_amount) <> 0 THEN sum(tip_amount) / sum(fare_amount) END AS tip_share
+       CASE WHEN sum(round(fare_amount * 100)) <> 0 THEN sum(tip_amount) / sum(fare_amount) END AS tip_share
 FROM trips GROUP BY 1
 """
 

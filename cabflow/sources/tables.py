@@ -8,19 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators.partitioning import spread_thin_scan
 
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One stored table. With ``spread`` a table stored in fewer splits than the
-    cluster has cores is spread over them first, for CPU-heavy work."""
+def read_table(spark: SparkSession, folder: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """One stored table, in as many tasks as it has file splits. A caller that knows a small
+    table to need much work per row can ask for a number of ``partitions``."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_thin_scan(df) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
-def read_trips(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips as delivered: the 19 trip columns plus ``file_month``."""
-    return read_table(spark, folder, "trips", spread)
+    return read_table(spark, folder, "trips")
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +27,9 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zones")
 
 
-def read_landed_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text of landed CSV files: ``file_name``, ``line_no``, ``line``."""
-    return read_table(spark, folder, "landed_lines", spread)
+    return read_table(spark, folder, "landed_lines")
 
 
 def broker_topic_path(folder: str, table: str) -> str:

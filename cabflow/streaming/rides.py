@@ -360,11 +360,11 @@ def ride_stream_minute_counts_from_tables(spark: SparkSession, folder: str) -> D
 
 
 def ride_reject_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reject_summary(read_table(spark, folder, "ride_messages", spread=True),
+    return reject_summary(read_table(spark, folder, "ride_messages"),
                           _registry(spark, folder))
 
 
 def ride_stream_produce_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "ride-produce")
-    return produce_rides(read_landed_lines(spark, folder, spread=True), _registry(spark, folder),
+    return produce_rides(read_landed_lines(spark, folder), _registry(spark, folder),
                          f"{work}/topic", f"{work}/rejects")

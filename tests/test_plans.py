@@ -1,5 +1,5 @@
 """Physical plans: no Python in the batch queries, broadcast zone joins, pruned
-scans, and spreading only thin scans."""
+scans, and tables read in their own splits."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from cabflow.operators.partitioning import spread_thin_scan
 from cabflow.plans import analytics, sketches, trip_quality, trip_reports
+from cabflow.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
                 "FlatMapGroupsInPandas")
@@ -65,13 +65,9 @@ def test_scans_read_only_the_columns_a_query_uses(spark, folder):
     assert "PushedFilters: [IsNotNull(Zone), EqualTo(Zone,Central Park)" in plan
 
 
-def test_spreading_touches_only_thin_scans(spark, folder):
-    thin = spark.read.parquet(os.path.join(folder, "trips.parquet"))
-    assert thin.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread_thin_scan(thin).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=2 * spark.sparkContext.defaultParallelism)
-    assert spread_thin_scan(wide) is wide
-    assert spread_thin_scan(thin, min_partitions=1) is thin
+def test_tables_keep_their_splits_unless_a_number_is_asked_for(spark, folder):
+    assert "Exchange" not in executed_plan(read_table(spark, folder, "trips"))
+    assert read_table(spark, folder, "trips", partitions=5).rdd.getNumPartitions() == 5
 
 
 def test_broadcast_needs_both_row_and_byte_bounds(spark):

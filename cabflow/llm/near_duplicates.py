@@ -6,10 +6,12 @@ texts share each with a probability equal to their weighted Jaccard similarity.
 banded: texts that agree in a whole band become candidates, and the similarity of each
 candidate pair is then computed from the texts. Linked texts form a class.
 
-Equal texts are joined first and take part once. Within a band's bucket every text is
-compared with one leader, never with all others, and buckets that still hold several classes
-get another leader in the next round. So work grows with the number of texts, not with the
-square of a group's size.
+Equal texts are joined first and take part once. Within a band's bucket every text is first
+compared with one leader, and buckets that still hold several classes get another leader in
+the next round, which joins large groups of copies without comparing all their pairs. What
+then still stands apart in a bucket is compared with everything else there if it is little,
+and dealt out anew by a further band if it is much, as where many texts share one passage.
+So work grows with the number of texts, not with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -30,8 +32,13 @@ BANDS, ROWS_PER_BAND = 12, 3
 CELLS = 1 << 16
 #: Leaders that a bucket gets, one a round, while it holds texts of several classes.
 ROUNDS = 3
+#: Buckets with more texts outside their largest class are dealt out by a further band.
+FEW_OUTSIDERS = 4
+#: Of their 36 samples, candidates must share this many before their texts are compared. Two
+#: texts of similarity 0.8 share 29 on average and fewer than this once in 2,000 times.
+SHARED_SAMPLES = 20
 
-SKETCH_SCHEMA = "doc_id bigint, text_key binary, n_chars bigint, bands array<bigint>"
+SKETCH_SCHEMA = "doc_id bigint, text_key binary, n_chars bigint, bands array<bigint>, samples array<tinyint>"
 
 
 def _sample_parameters() -> tuple[np.ndarray, np.ndarray]:
@@ -122,26 +129,38 @@ def count_cells(texts: DataFrame) -> np.ndarray:
 
 
 def _sketches(texts: DataFrame, weights) -> DataFrame:
-    """Text key and band hashes of each document; texts without words have no bands."""
+    """Text key, band hashes and a byte of each sample; texts without words have none."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bands = []
+            bands, short = [], []
             for text in batch["text"]:
                 keys, amounts = weights.value.bag(text)
                 if not len(keys):
                     bands.append([])
+                    short.append([])
                     continue
                 samples = weighted_samples(keys, amounts).view(np.uint32).astype(np.uint64)
-                salted = mixed(samples + (_SALTS << np.uint64(32))).reshape(BANDS, ROWS_PER_BAND)
+                salted = mixed(samples + (_SALTS << np.uint64(32)))
+                short.append(salted.astype(np.uint8).view(np.int8))
+                salted = salted.reshape(BANDS, ROWS_PER_BAND)
                 bands.append(mixed(salted.sum(axis=1, dtype=np.uint64)).view(np.int64))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
-                                "n_chars": batch["n_chars"], "bands": bands})
+                                "n_chars": batch["n_chars"], "bands": bands, "samples": short})
 
     return texts.select("doc_id", "text", F.unhex(F.md5("text")).alias("text_key"),
                         F.length("text").cast("bigint").alias("n_chars")).mapInPandas(sketch, SKETCH_SCHEMA)
 
 
+def _promising(pairs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose texts share enough samples (``doc_id``, ``samples``)."""
+    shared = F.aggregate(F.zip_with("samples", "leader_samples", lambda a, b: (a == b).cast("int")),
+                         F.lit(0), lambda total, same: total + same)
+    return pairs.join(samples.withColumnRenamed("doc_id", "member"), "member").join(
+        samples.select(F.col("doc_id").alias("leader"), F.col("samples").alias("leader_samples")),
+        "leader").where(shared >= SHARED_SAMPLES).select("member", "leader")
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
     """The rows of ``pairs`` (``member``, ``leader``) whose texts are similar enough."""
 
@@ -161,6 +180,39 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, weights, least: float) ->
         "member", "leader", "text", "leader_text").mapInPandas(compare, "member bigint, leader bigint")
 
 
+def _pairs_apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (``member`` < ``leader``) of texts that share a bucket but no class yet.
+
+    In each bucket the texts outside its largest class are paired with all texts of other
+    classes. Where they are more than ``FEW_OUTSIDERS``, the bucket's texts are first dealt
+    out by each later band that they also share, again and again. A pair is left out only
+    if more outsiders than that share every band that its two texts have in common. Similar
+    texts share six of twelve bands on average, so this takes many texts that are all just
+    below the least similarity, around a passage that makes up most of each.
+    """
+    placed, bands, pairs = buckets.join(classes, "doc_id"), None, None
+    while True:
+        sizes = placed.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy(
+            "band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
+        mixed_buckets = sizes.select("band", "key", F.col("largest.class_id").alias("main"),
+                                     (F.col("n") - F.col("largest.n")).alias("outsiders")).where("outsiders > 0")
+        placed = stored(placed.join(mixed_buckets, ["band", "key"]), "mixed-buckets")
+        few = placed.where(F.col("outsiders") <= FEW_OUTSIDERS)
+        outsiders = few.where("class_id <> main").select(
+            "band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
+        found = few.join(outsiders, ["band", "key"]).where("class_id <> other_class").select(
+            F.least("doc_id", "other").alias("member"), F.greatest("doc_id", "other").alias("leader"))
+        pairs = found if pairs is None else pairs.union(found)
+        if bands is None:  # texts of different classes share no other buckets than these
+            bands = placed.select("doc_id", F.col("band").alias("next_band"), F.col("key").alias("next_key"))
+        many = placed.where(F.col("outsiders") > FEW_OUTSIDERS)
+        if many.isEmpty():
+            return pairs.distinct()
+        placed = many.join(bands, "doc_id").where("next_band > band").select(
+            "doc_id", "class_id", F.xxhash64("band", "key", "next_key").alias("key"),
+            F.col("next_band").alias("band"))
+
+
 def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` (``doc_id``, ``class_id``) with the classes joined that ``links`` connect.
 
@@ -211,9 +263,11 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = 0.8) -> Da
 
     # Equal texts: the least id stands for all of them from here on.
     firsts = sketches.groupBy("text_key", "n_chars").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
+        F.first("samples").alias("samples"))
     firsts = stored(firsts, "distinct-texts")
-    buckets = stored(firsts.select(F.col("first").alias("doc_id"), F.posexplode("bands").alias("band", "key")),
+    buckets = stored(firsts.select(F.col("first").alias("doc_id"), "n_chars",
+                                  F.posexplode("bands").alias("band", "key")),
                      "buckets")
     buckets = buckets.join(buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"))
                            .where("n > 1").drop("n"), ["band", "key"])
@@ -223,11 +277,16 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = 0.8) -> Da
     # Only texts that share a bucket with another one are compared, so only they move again.
     involved = stored(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
                       .dropDuplicates(["doc_id"]), "involved-texts")
+    samples = stored(firsts.select(F.col("first").alias("doc_id"), "samples").join(
+        involved.select("doc_id"), "doc_id", "left_semi"), "samples")
     compared = None
     for turn in range(ROUNDS):
         placed = buckets.join(classes, "doc_id")
-        # The first leader is the least id, mostly the same for a group's many buckets.
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("class_id", "doc_id", F.lit(turn))
+        # The first leader is the least id, mostly the same for a group's many buckets. The
+        # second is the shortest text: where texts share a passage, it has the least besides
+        # and so is the most like all others.
+        order = [F.struct("doc_id"), F.struct("n_chars", "doc_id"),
+                 F.struct(F.xxhash64("class_id", "doc_id"))][turn]
         leaders = placed.groupBy("band", "key").agg(
             F.min_by(F.struct("doc_id", "class_id"), order).alias("leader"),
             F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
@@ -235,14 +294,21 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = 0.8) -> Da
             F.col("doc_id").alias("member"), F.col("leader.doc_id").alias("leader")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["member", "leader"], "left_anti")
-        pairs = stored(pairs, "candidates")
+        pairs = stored(_promising(pairs, samples), "candidates")
         if pairs.isEmpty():
             break
         compared = pairs if compared is None else compared.union(pairs)
         links = stored(_similar_pairs(pairs, involved, weights, least_similarity), "links")
         classes = stored(_joined_classes(classes, links), "classes")
-
-    members = sketches.join(firsts.drop("bands"), ["text_key", "n_chars"]).join(
+    pairs = _pairs_apart(buckets, classes)
+    if compared is not None:
+        pairs = pairs.join(compared.select(F.least("member", "leader").alias("member"),
+                                           F.greatest("member", "leader").alias("leader")),
+                           ["member", "leader"], "left_anti")
+    links = stored(_similar_pairs(stored(_promising(pairs, samples), "last-candidates"), involved, weights, least_similarity), "links")
+    classes = stored(_joined_classes(classes, links), "classes")
+
+    members = sketches.join(firsts.drop("bands", "samples"), ["text_key", "n_chars"]).join(
         classes.withColumnRenamed("doc_id", "first"), "first").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id"))
     sizes = members.groupBy("class_id").agg((F.count(F.lit(1)) - 1).alias("n_links"))

@@ -158,6 +158,18 @@ def test_near_duplicates_are_classed_as_by_comparing_all_pairs(spark):
     assert Counter(r.doc_id for r in kept) == Counter([None, 1, 3, 4, 5, 6, 7, 9, 100, 200, 202])
 
 
+def test_copies_are_found_among_many_texts_that_share_a_passage(spark):
+    passage = prose(70, 150)
+    rows = []
+    for i in range(240):
+        own = prose(1000 + i, 60)
+        rows.append((i, f"{passage} {own}"))
+        if i % 3 == 0:  # a copy with a few more words at its end
+            rows.append((1000 + i, f"{passage} {own} {prose(5000 + i, 12)}"))
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert found == {i: (i % 1000, int(i % 1000 % 3 == 0)) for i, _ in rows}
+
+
 @pytest.mark.parametrize("job", [scan_licences, clean_lines, find_personal_data, mask_personal_data,
                                  near_duplicate_classes, without_near_duplicates])
 def test_empty_tables_give_empty_results(spark, job):

@@ -10,7 +10,7 @@ the messages into producer runs by gaps in broker time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.session import fresh_dir
@@ -97,75 +97,53 @@ SESSION_COLUMNS = ["session_start", "session_end", "messages", "valid_messages",
                    "distinct_numbers", "min_number", "max_number"]
 
 
-def _duration(text: str):
-    """An interval written as ``"<n> <unit>"`` pairs (``"1 hour 30 minutes"``;
-    units from microseconds to weeks) as a timedelta."""
-    import datetime as dt
-    parts = text.split()
-    total = dt.timedelta()
-    for amount, unit in zip(parts[::2], parts[1::2]):
-        total += dt.timedelta(**{unit.lower().rstrip("s") + "s": float(amount)})
-    return total
-
-
 def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Sessions of records whose consecutive broker times differ by at most ``gap``,
     per topic.
 
-    Works on batch and streaming frames. A session window ends ``gap`` after its
-    last record, and Spark merges windows whose end meets the next one's start,
-    so records exactly ``gap`` apart share a session. The exact distinct count
-    keeps a session's set of valid numbers, which is bounded by the numbers a run
-    counts through (0 to 1999 per producer run), not by how many messages arrive.
+    Each clock hour is split into pieces of sessions by itself, so a busy topic is
+    spread over many tasks; only the pieces, a few per hour, are then put in order
+    and joined where the gap between them is short enough. Distinct numbers are
+    gathered per piece and counted across the pieces of a session.
     """
-    window = F.session_window("timestamp", gap)
     valid = F.col("is_valid")
-    # Sessions are per topic (a streaming session window needs a grouping key).
-    return (decoded.groupBy("topic", window.alias("s"))
-            .agg(F.min("timestamp").alias("session_start"),
-                 F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(valid, 1)).alias("valid_messages"),
-                 F.size(F.collect_set(F.when(valid, F.col("number")))).cast("bigint")
-                 .alias("distinct_numbers"),
-                 F.min(F.when(valid, F.col("number"))).alias("min_number"),
-                 F.max(F.when(valid, F.col("number"))).alias("max_number"))
-            .select(*SESSION_COLUMNS)
-            .withColumn("distinct_numbers",
-                        F.when(F.col("valid_messages") > 0, F.col("distinct_numbers"))))
+    pieces = (decoded.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"),
+                              F.session_window("timestamp", gap).alias("s"))
+              .agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"),
+                   F.count(F.lit(1)).alias("messages"),
+                   F.count(F.when(valid, 1)).alias("valid_messages"),
+                   F.min(F.when(valid, F.col("number"))).alias("min_number"),
+                   F.max(F.when(valid, F.col("number"))).alias("max_number"),
+                   F.collect_set(F.when(valid, F.col("number"))).alias("numbers")))
+    in_order = Window.partitionBy("topic").orderBy("start")
+    previous_end = F.lag("end").over(in_order)
+    opens = previous_end.isNull() | (F.col("start") > previous_end + F.expr(f"INTERVAL {gap}"))
+    sessions = (pieces.select("topic", "start", "end")
+                .withColumn("opened", F.when(opens, F.col("start")))
+                .select("topic", "start", F.last("opened", ignorenulls=True).over(in_order)
+                        .alias("session_start")))
+    pieces = pieces.join(sessions, ["topic", "start"])
+    key = ["topic", "session_start"]
+    numbers = (pieces.select(*key, F.explode("numbers").alias("number"))
+               .groupBy(*key).agg(F.count_distinct("number").alias("distinct_numbers")))
+    return (pieces.groupBy(*key)
+            .agg(F.max("end").alias("session_end"), F.sum("messages").alias("messages"),
+                 F.sum("valid_messages").alias("valid_messages"),
+                 F.min("min_number").alias("min_number"), F.max("max_number").alias("max_number"))
+            .join(numbers, key, "left").select(*SESSION_COLUMNS))
 
 
 def counter_sessions(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
-                     gap: str = "10 minutes", delay: str = "1 hour",
-                     flush_open: bool = True) -> DataFrame:
+                     gap: str = "10 minutes") -> DataFrame:
     """Producer runs of the counter topic, one row per session.
 
-    The stream keeps open sessions in checkpointed state and appends each
-    session to ``sink`` once the watermark (newest time minus ``delay``, shared
-    with the de-duplication) passes its end plus ``gap``. With ``flush_open``
-    the sessions still open when the backlog ends are summarized from the
-    records after the last closed session, as a bounded backlog never closes
-    them.
+    Consumes what the topic holds into ``<sink>/records``, each record once, and
+    summarizes all records consumed so far. Every record counts, however late: a
+    later call on the same folders corrects sessions that late records extend or
+    join, and the last session has its row too.
     """
-    decoded = decode_counters(unique_records(source.read_stream(spark), delay))
-    sessions = summarize_sessions(decoded, gap)
-    run_to_end(sessions.writeStream.outputMode("append").foreachBatch(batch_writer(sink)),
-               checkpoint)
-    schema = ("session_start timestamp, session_end timestamp, messages bigint, "
-              "valid_messages bigint, distinct_numbers bigint, min_number bigint, "
-              "max_number bigint")
-    closed = read_batches(spark, sink, schema).select(*SESSION_COLUMNS)
-    if not flush_open:
-        return closed
-    cutoff = closed.agg(F.max("session_end").alias("c")).first().c
-    if cutoff is None:
-        tail = source.read_batch(spark)
-    else:
-        # Only records after the last closed session belong to open ones; the read
-        # starts there (less the lateness allowance, as times may be set back).
-        since = cutoff - _duration(delay)
-        tail = source.read_batch(spark, since).where(F.col("timestamp") > F.lit(cutoff))
-    return closed.unionByName(summarize_sessions(decode_counters(unique_records(tail)), gap))
+    records = consume_counters(spark, source, f"{sink}/records", f"{sink}/rejects", checkpoint)
+    return summarize_sessions(records, gap)
 
 
 # ---------------------------------------------------------------------------

@@ -408,6 +408,24 @@ def test_sessions_close_across_batches(spark, tmp_path):
     assert_same_rows(rows_utc(got), expected, "sessions across batches")
 
 
+def test_sessions_keep_runs_that_arrive_hours_late(spark, tmp_path):
+    t0 = dt.datetime(2024, 5, 1, 6, 50, tzinfo=UTC)
+    # Runs made up for the test: the one of 08:50 comes last, after a restart. The first
+    # spans a full hour's end.
+    runs = [made_up_counter_records(t0 + dt.timedelta(hours=h), 10 * k,
+                                    [b'{"number": %d}' % i for i in range(3)])
+            for k, h in enumerate((0, 5, 11, 2))]
+    runs[0][2]["timestamp"] += dt.timedelta(minutes=9, seconds=59)
+    topic, places = str(tmp_path / "topic"), (str(tmp_path / "s"), str(tmp_path / "ckpt"))
+    for i, run in enumerate(runs[:3]):
+        write_capture(topic, f"part-{i}.parquet", run)
+    assert counter.counter_sessions(spark, TopicSource(path=topic), *places).count() == 3
+    write_capture(topic, "part-3.parquet", runs[3])
+    got = counter.counter_sessions(spark, TopicSource(path=topic), *places).collect()
+    assert (len(got), sum(r.messages for r in got)) == (4, 12)
+    assert_same_rows(rows_utc(got), sessions_by_brute_force(sum(runs, [])), "late sessions")
+
+
 def test_once_sink_reads_only_the_offset_blocks_a_batch_touches(spark, tmp_path):
     from cabflow.streaming import broker
     start = dt.datetime(2024, 6, 1, 0, 0, tzinfo=UTC)

@@ -8,7 +8,7 @@ checkpoint folder, one per consumer group, so a restart resumes where the last
 committed batch ended. Consumers write through :func:`record_sink_writer` and
 :func:`new_records`, which drop redelivered copies exactly and never drop a
 late record; :func:`unique_records` is the watermark-bounded alternative for
-stateful queries that need one anyway (session windows).
+stateful queries that need a watermark anyway.
 """
 
 from __future__ import annotations

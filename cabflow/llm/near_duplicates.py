@@ -8,14 +8,15 @@ candidate pair is then computed from the texts. Linked texts form a class.
 
 Equal texts are joined first and take part once. Within a band's bucket every text is first
 compared with one leader, and buckets that still hold several classes get another leader in
-the next round, which joins large groups of copies without comparing all their pairs. What
-then still stands apart in a bucket is compared with everything else there if it is little,
-and dealt out anew by a further band if it is much, as where many texts share one passage.
-So work grows with the number of texts, not with the square of a group's size.
+the next round, as long as that joins many texts. So large groups of copies become one class
+without comparing all their pairs. What then still stands apart in a bucket is compared with
+everything there that it can be similar to. Where that is much, as where many texts share one
+passage, the rarest shingles of the texts tell which pairs these are.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,12 @@ BANDS, ROWS_PER_BAND = 12, 3
 CELLS = 1 << 16
 #: Leaders that a bucket gets, one a round, while it holds texts of several classes.
 ROUNDS = 3
-#: Buckets with more texts outside their largest class are dealt out by a further band.
+#: There are further rounds while at least this share of the last one's pairs were similar.
+WORTHWHILE = 0.1
+#: In buckets with more texts outside their largest class, shingles tell which pairs to compare.
 FEW_OUTSIDERS = 4
+#: Bounds on sums of weights are eased by this share, far more than sums are rounded by.
+ROUNDING = 1e-4
 #: Of their 36 samples, candidates must share this many before their texts are compared. Two
 #: texts of similarity 0.8 share 29 on average and fewer than this once in 2,000 times.
 SHARED_SAMPLES = 20
@@ -180,37 +185,70 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, weights, least: float) ->
         "member", "leader", "text", "leader_text").mapInPandas(compare, "member bigint, leader bigint")
 
 
-def _pairs_apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+def _prefixes(texts: DataFrame, weights, least: float) -> DataFrame:
+    """The shingles of which similar texts share at least one.
+
+    All texts order their shingles alike, rare ones first. ``rest`` is a text's weight from a
+    shingle on. Two texts have no more in common than the rest of either from their first
+    common shingle on, so a text needs only the shingles whose rest reaches the least weight
+    that a similar text shares with it. ``narrow`` marks those needed against texts of at
+    least the same ``total``.
+    """
+    order = texts.sparkSession.sparkContext.broadcast(count_cells(texts))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                keys, amounts = weights.value.bag(text)
+                rank = np.lexsort((keys, order.value[keys >> np.uint64(48)]))
+                rest = np.cumsum(amounts[rank][::-1], dtype=np.float64)[::-1]
+                total = rest[0] if len(rest) else 0.0
+                n = int((rest >= least * total * (1 - ROUNDING)).sum())
+                yield pd.DataFrame({
+                    "doc_id": doc_id, "shingle": keys[rank][:n].view(np.int64), "rest": rest[:n], "total": total,
+                    "narrow": rest[:n] >= 2 * least / (1 + least) * total * (1 - ROUNDING)})
+
+    return texts.select("doc_id", "text").mapInPandas(
+        cut, "doc_id bigint, shingle bigint, rest double, total double, narrow boolean")
+
+
+def _across(placed: DataFrame, group: list[str]) -> DataFrame:
+    """``placed`` with ``main``, the largest class of each group, and how many texts of the
+    group are ``outsiders`` to it. Groups of one class are left out."""
+    sizes = placed.groupBy(*group, "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*group).agg(
+        F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
+    return placed.join(sizes.select(*group, F.col("largest.class_id").alias("main"), (
+        F.col("n") - F.col("largest.n")).alias("outsiders")).where("outsiders > 0"), group)
+
+
+def _pairs_apart(buckets: DataFrame, classes: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
     """Pairs (``member`` < ``leader``) of texts that share a bucket but no class yet.
 
     In each bucket the texts outside its largest class are paired with all texts of other
-    classes. Where they are more than ``FEW_OUTSIDERS``, the bucket's texts are first dealt
-    out by each later band that they also share, again and again. A pair is left out only
-    if more outsiders than that share every band that its two texts have in common. Similar
-    texts share six of twelve bands on average, so this takes many texts that are all just
-    below the least similarity, around a passage that makes up most of each.
+    classes. Where they are more than ``FEW_OUTSIDERS``, only pairs that can be similar by
+    their shingles are formed. No similar pair is left out.
     """
-    placed, bands, pairs = buckets.join(classes, "doc_id"), None, None
-    while True:
-        sizes = placed.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy(
-            "band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
-        mixed_buckets = sizes.select("band", "key", F.col("largest.class_id").alias("main"),
-                                     (F.col("n") - F.col("largest.n")).alias("outsiders")).where("outsiders > 0")
-        placed = stored(placed.join(mixed_buckets, ["band", "key"]), "mixed-buckets")
-        few = placed.where(F.col("outsiders") <= FEW_OUTSIDERS)
-        outsiders = few.where("class_id <> main").select(
-            "band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-        found = few.join(outsiders, ["band", "key"]).where("class_id <> other_class").select(
-            F.least("doc_id", "other").alias("member"), F.greatest("doc_id", "other").alias("leader"))
-        pairs = found if pairs is None else pairs.union(found)
-        if bands is None:  # texts of different classes share no other buckets than these
-            bands = placed.select("doc_id", F.col("band").alias("next_band"), F.col("key").alias("next_key"))
-        many = placed.where(F.col("outsiders") > FEW_OUTSIDERS)
-        if many.isEmpty():
-            return pairs.distinct()
-        placed = many.join(bands, "doc_id").where("next_band > band").select(
-            "doc_id", "class_id", F.xxhash64("band", "key", "next_key").alias("key"),
-            F.col("next_band").alias("band"))
+    placed = stored(_across(buckets.join(classes, "doc_id"), ["band", "key"]), "mixed-buckets")
+    few = placed.where(F.col("outsiders") <= FEW_OUTSIDERS)
+    outsiders = few.where("class_id <> main").select(
+        "band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
+    pairs = few.join(outsiders, ["band", "key"]).where("class_id <> other_class").select("doc_id", "other")
+
+    crowded = placed.where(F.col("outsiders") > FEW_OUTSIDERS).select("doc_id", "class_id").distinct()
+    crowded = stored(crowded, "crowded")
+    if not crowded.isEmpty():
+        prefixes = _prefixes(texts.join(crowded, "doc_id", "left_semi"), weights, least)
+        prefixes = stored(_across(stored(prefixes.join(crowded, "doc_id"), "prefixes"), ["shingle"]),
+                          "shared-prefixes")
+        others = prefixes.where("class_id <> main").select("shingle", *(
+            F.col(name).alias(f"other_{name}") for name in ("doc_id", "class_id", "rest", "total", "narrow")))
+        shared = least / (1 + least) * (1 - ROUNDING) * (F.col("total") + F.col("other_total"))
+        pairs = pairs.union(prefixes.join(others, "shingle").where(
+            (F.col("class_id") != F.col("other_class_id")) & (F.least("rest", "other_rest") >= shared)
+            & F.when(F.col("total") <= F.col("other_total"), F.col("narrow")).otherwise(F.col("other_narrow"))
+        ).select("doc_id", F.col("other_doc_id").alias("other")))
+    return pairs.select(F.least("doc_id", "other").alias("member"),
+                        F.greatest("doc_id", "other").alias("leader")).distinct()
 
 
 def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -280,13 +318,13 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = 0.8) -> Da
     samples = stored(firsts.select(F.col("first").alias("doc_id"), "samples").join(
         involved.select("doc_id"), "doc_id", "left_semi"), "samples")
     compared = None
-    for turn in range(ROUNDS):
+    for turn in itertools.count():
         placed = buckets.join(classes, "doc_id")
         # The first leader is the least id, mostly the same for a group's many buckets. The
         # second is the shortest text: where texts share a passage, it has the least besides
         # and so is the most like all others.
         order = [F.struct("doc_id"), F.struct("n_chars", "doc_id"),
-                 F.struct(F.xxhash64("class_id", "doc_id"))][turn]
+                 F.struct(F.xxhash64("class_id", "doc_id", F.lit(turn)))][min(turn, 2)]
         leaders = placed.groupBy("band", "key").agg(
             F.min_by(F.struct("doc_id", "class_id"), order).alias("leader"),
             F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
@@ -300,7 +338,9 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = 0.8) -> Da
         compared = pairs if compared is None else compared.union(pairs)
         links = stored(_similar_pairs(pairs, involved, weights, least_similarity), "links")
         classes = stored(_joined_classes(classes, links), "classes")
-    pairs = _pairs_apart(buckets, classes)
+        if turn + 1 >= ROUNDS and links.count() < WORTHWHILE * pairs.count():
+            break
+    pairs = _pairs_apart(buckets, classes, involved, weights, least_similarity)
     if compared is not None:
         pairs = pairs.join(compared.select(F.least("member", "leader").alias("member"),
                                            F.greatest("member", "leader").alias("leader")),

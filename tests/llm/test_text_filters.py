@@ -15,7 +15,13 @@ from cabflow.llm.benchmark_leaks import find_leaks, tile, without_leaks
 from cabflow.llm.licence_texts import FULL_TEXTS
 from cabflow.llm.licences import scan_licences
 from cabflow.llm.line_cleaning import clean_lines
-from cabflow.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+from cabflow.llm.near_duplicates import (
+    ShingleWeights,
+    count_cells,
+    near_duplicate_classes,
+    weighted_jaccard,
+    without_near_duplicates,
+)
 from cabflow.llm.personal_data import find_personal_data, format_spans, mask_personal_data
 from cabflow.llm.word_hashes import shingles, word_hashes
 from tests.llm.builders import documents, odd_rows, prose
@@ -170,6 +176,24 @@ def test_copies_are_found_among_many_texts_that_share_a_passage(spark):
     assert found == {i: (i % 1000, int(i % 1000 % 3 == 0)) for i, _ in rows}
 
 
+def test_large_groups_of_edited_copies_are_classed_as_by_comparing_all_pairs(spark):
+    chosen = np.random.default_rng(4)
+    texts = {i: _edited(80 + i % 2, 300, *chosen.choice(300, chosen.integers(3, 7), replace=False))
+             for i in range(600)}
+    # Every edit is a word of its own.
+    texts = {i: text.replace("edit", f"edit{i}x") for i, text in texts.items()}
+    docs = documents(spark, list(texts.items()))
+    weights = ShingleWeights(count_cells(docs), len(texts))
+    bags = {i: weights.bag(text) for i, text in texts.items()}
+    classes = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if a % 2 == b % 2 and classes[a] != classes[b] and weighted_jaccard(bags[a], bags[b]) >= 0.8:
+            low, high = sorted((classes[a], classes[b]))
+            classes = {i: low if c == high else c for i, c in classes.items()}
+    assert len(set(classes.values())) > 2
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == classes
+
+
 @pytest.mark.parametrize("job", [scan_licences, clean_lines, find_personal_data, mask_personal_data,
                                  near_duplicate_classes, without_near_duplicates])
 def test_empty_tables_give_empty_results(spark, job):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 #: Short names by licence id, as one-line notices give them.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -26,7 +29,7 @@ OPENINGS = ["", "Available under", "Distributed under", "Licensed under", "Relea
             "This file is licensed under", "This project is licensed under",
             "This software is released under", "This work is licensed under"]
 
-#: Whole licence texts.
+#: Short licence texts and notices. Longer ones lie in ``licence_files``, named by their id.
 FULL_TEXTS = {
     "MIT": """MIT License
 
@@ -82,9 +85,40 @@ License.""",
 }
 
 
+#: Titles that copies of short licences have, if any.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "BSD License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License"],
+}
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence id and text of every whole licence, under each of its usual titles and without
+    one, and with or without the advice on its use that follows the terms."""
+    stored = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+              for file in files("cabflow.llm").joinpath("licence_files").iterdir()
+              if file.name.endswith(".txt")]
+    found = []
+    for licence, text in [*FULL_TEXTS.items(), *stored]:
+        titles = TITLES.get(licence, [])
+        if titles and text.partition("\n")[0] in titles:
+            text = text.partition("\n")[2]
+        bodies = {text, re.sub(r"(?m)^[0-9]\. ", "* ", text)} if titles else {text}
+        terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+        bodies |= {terms[0]} if terms else set()
+        found += [(licence, f"{title}\n\n{body}" if title else body)
+                  for body in sorted(bodies) for title in ("", *titles)]
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Licence id and text of every whole licence and every one-line notice."""
     notices = [(licence, f"{opening} {the}{name}")
                for licence, names in NAMES.items() for name in names
                for opening in OPENINGS for the in ("", "the ")]
-    return [*FULL_TEXTS.items(), *notices]
+    return [*whole_texts(), *notices]

@@ -16,8 +16,19 @@ from pyspark.sql import functions as F
 from cabflow.llm.licence_texts import known_texts
 from cabflow.llm.tables import read_corpus
 
-#: Lines that name a holder or a year: they differ from copy to copy.
-COPYRIGHT_LINE = "^[^a-z0-9]*(copyright|©|\\(c\\))([ \t]|$)|all rights reserved[^a-z0-9]*$"
+#: Lines that name a holder or a year: they differ from copy to copy. Where a licence itself
+#: speaks of copyright, or has a clause (c), other words follow. Notices that belong to a
+#: licence's own text are left to ``OWN_NOTICE``, as other words can share their line.
+COPYRIGHT_LINE = (
+    "^[^a-z0-9]*(?!.*(free software|free$|<year>|\\[yyyy]|19yy|year +your|__))("
+    "(copyright|©|\\(c\\))[ \t:,]*((\\(c\\)|©)[ \t:,]*)?(19|20)[0-9][0-9]"
+    "|(copyright[ \t:]*)?©|copyright[ \t:]*\\(c\\)"
+    "|copyright[ \t:]+(?!(and|by|disclaimer|doctrines?|holders?|if|in|interests?|laws?|licen[sc]es?|like|line"
+    "|notices?|on|or|owners?|permission|resulting|rights?|statement|status|treaty|to|the (library|work))\\b)[^ \t]"
+    ")|^(?!.*__).*all rights reserved[^a-z0-9]*$")
+#: Notices within licence texts, in canonical form: the publisher's and those to be filled in.
+OWN_NOTICE = ("\\bcopyright (c )?([0-9 ]+free software foundation inc|(year|yyyy|19yy) "
+              "(name of (author|copyright owner)|your name|copyright holders|owner)) ?")
 #: Equivalent spellings and the form they are compared in, within lower-case words.
 SPELLINGS = {
     "licenc": "licens",
@@ -29,13 +40,15 @@ SPELLINGS = {
 }
 
 
+def _evenly_spelt(words: Column) -> Column:
+    return reduce(lambda text, rule: F.replace(text, F.lit(rule[0]), F.lit(rule[1])), SPELLINGS.items(), words)
+
+
 def canonical(line: Column) -> Column:
     """One line's words in lower case, evenly spelt and set apart by single spaces."""
     lower = F.lower(line)
     words = F.trim(F.regexp_replace(lower, "[^\\p{L}\\p{N}]+", " "))
-    even = reduce(lambda text, rule: F.replace(text, F.lit(rule[0]), F.lit(rule[1])),
-                  SPELLINGS.items(), words)
-    return F.when(F.rlike(lower, F.lit(COPYRIGHT_LINE)), "").otherwise(even)
+    return F.when(F.rlike(lower, F.lit(COPYRIGHT_LINE)), "").otherwise(_evenly_spelt(words))
 
 
 def _digests(texts: DataFrame) -> DataFrame:
@@ -45,7 +58,9 @@ def _digests(texts: DataFrame) -> DataFrame:
     """
     forms = texts.withColumn("forms", F.transform(
         F.split(F.coalesce("text", F.lit("")), "\\r\\n|\\r|\\n"), canonical))
-    whole = F.array_join(F.filter("forms", lambda form: form != ""), " ")
+    # Spellings of several words can be broken across lines.
+    joined = _evenly_spelt(F.array_join(F.filter("forms", lambda form: form != ""), " "))
+    whole = F.trim(F.regexp_replace(joined, OWN_NOTICE, ""))
     lines = F.filter(F.transform("forms", lambda form, at: F.struct(
         (at + 1).alias("line"), form.alias("form"))), lambda line: line["form"] != "")
     several = forms.withColumns({"whole": whole, "lines": lines})

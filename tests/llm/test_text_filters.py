@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 
 from cabflow.llm import toxic_spans
 from cabflow.llm.benchmark_leaks import find_leaks, tile, without_leaks
-from cabflow.llm.licence_texts import FULL_TEXTS
+from cabflow.llm.licence_texts import FULL_TEXTS, whole_texts
 from cabflow.llm.licences import scan_licences
 from cabflow.llm.line_cleaning import clean_lines
 from cabflow.llm.near_duplicates import (
@@ -36,6 +37,24 @@ def test_licences_are_found_despite_case_spelling_and_holders(spark):
     assert {i for i, *_ in found} == {20, 21, 22}
 
 
+def test_whole_licences_are_found_however_their_lines_are_broken(spark):
+    known = whole_texts()
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"} <= dict(known).keys()
+    rows, expected = [], {}
+    for licence, text in known:
+        for width in (60, 66, 72, 79, 100, 400):
+            paragraphs = [textwrap.fill(" ".join(part.split()), width, break_long_words=False, break_on_hyphens=False)
+                          for part in re.split(r"\n\s*\n", text)]
+            expected[len(rows)] = (licence, width)
+            rows.append((len(rows), "\n\n".join(paragraphs)))
+    # The holder is made up.
+    isc = FULL_TEXTS["ISC"].replace("\n\n", "\n\nCopyright (c) 2004 Nobody\nCopyright Some Body\n\n", 1)
+    expected[len(rows)] = ("ISC", 0)
+    rows.append((len(rows), isc.replace("above copyright", "above\ncopyright")))
+    found = {(r.doc_id, r.licence) for r in scan_licences(documents(spark, rows)).where("scope = 'text'").collect()}
+    assert [pair for i, pair in expected.items() if (i, pair[0]) not in found] == []
+
+
 def _line_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i: i + 5]) for i in range(len(words) - 4)]

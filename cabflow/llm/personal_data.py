@@ -34,7 +34,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = str.maketrans("", "", " ().-+")
 #: A word, a colon, equals or number sign, and the value after it.
 _ANNOUNCED = re.compile(
-    r"(?<![\w-])([^\W\d][\w-]{0,30}) ?([:=#]) ?[\"'(<]?([^\s\"'()<>,;]{4,80})")
+    r"(?<![\w-])([^\W\d][\w-]{0,30}) ?([:=#]) ?[\"'(<]?([^\s\"'()<>,;]{4,})")
 
 SCAN_SCHEMA = ("row_key bigint, doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
                "n_phone bigint, base_spans string, announced array<struct<label:string,"

@@ -105,6 +105,15 @@ def test_trusted_labels_reveal_identifiers_of_unknown_format(spark):
     assert texts[1, None] and texts[5, prose(5, 60)] == 2 and sum(texts.values()) == len(rows)
 
 
+def test_long_labelled_identifiers_are_masked_to_their_end(spark):
+    # All people and the key are made up.
+    rows = [(i, f"contact: user{i}@mail.example.com") for i in range(20, 40)]
+    rows.append((50, f"contact: {'k3y-' * 60} is here"))
+    assert {r.doc_id: r.spans for r in find_personal_data(documents(spark, rows)).collect()}[50] == "id:9:249"
+    masked = {r.doc_id: r.text for r in mask_personal_data(documents(spark, rows)).collect()}
+    assert masked[50] == "contact: [ID] is here"
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     words = word_hashes("a b c d e f g h i j k l")
     assert tile(words, word_hashes("x g h i j k l y a b c d e f")) == [(0, 8, 6), (6, 1, 6)]

@@ -63,6 +63,27 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> bool:
+    """Give a finished folder its final name, so that readers see all of it at once.
+
+    Returns False and leaves ``staged`` alone if ``target`` is there already. The file system
+    has to rename folders in one step, as HDFS and local disks do. One writer at a time.
+    """
+    fs, final = _fs_path(spark, target)
+    if fs.exists(final):
+        return False
+    fs.mkdirs(final.getParent())
+    if not fs.rename(_fs_path(spark, staged)[1], final):
+        raise OSError(f"could not rename {staged} to {target}")
+    return True
+
+
 def csv_time_text(ts: Column, keep_fraction: bool = True) -> Column:
     """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``.
 

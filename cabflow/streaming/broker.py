@@ -13,6 +13,7 @@ stateful queries that need a watermark anyway.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.schemas import BROKER_RECORD_SCHEMA
+from cabflow.sources.files import list_subdirs, path_exists, publish_folder
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -101,28 +103,28 @@ def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-# Layout of a once-only record sink: records sit under their topic partition and
-# a block of offsets, then the micro-batch that wrote them, so a batch looking for
-# earlier copies lists only the blocks its offsets fall in.
+# A sink holds one folder per micro-batch, ``batch_id=<n>``, which gets that name only when it
+# is complete. The ids of the records written so far lie apart, under their topic partition and
+# a block of offsets, so a batch looking for earlier copies reads only the blocks it falls in.
 TOPIC_PARTITION = "topic_partition"
 OFFSET_BLOCK = "offset_block"
 BATCH_ID = "batch_id"
 DEFAULT_BLOCK_OFFSETS = 1_000_000
-_DONE_BATCHES = "_batches"
+_SEEN = "_seen"
+_WRITING = "_writing"
 
 
 def _block_paths(spark: SparkSession, sink: str, spans, block_offsets: int) -> list[str]:
-    from cabflow.sources.files import path_exists
     paths = []
     for r in spans:
         for block in range(r.lo // block_offsets, r.hi // block_offsets + 1):
-            path = f"{sink}/{TOPIC_PARTITION}={r.partition}/{OFFSET_BLOCK}={block}"
+            path = f"{sink}/{_SEEN}/{TOPIC_PARTITION}={r.partition}/{OFFSET_BLOCK}={block}"
             if path_exists(spark, path):
                 paths.append(path)
     return paths
 
 
-def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet",
+def new_records(batch: DataFrame, batch_id: int, sink: str,
                 block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
     """The records of one micro-batch that no earlier batch wrote to ``sink``
     (a sink written by :func:`record_sink_writer`).
@@ -137,8 +139,7 @@ def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet"
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(RECORD_ID)
-    from cabflow.sources.files import path_exists
-    if not path_exists(spark, sink):
+    if not path_exists(spark, f"{sink}/{_SEEN}"):
         return batch
     # One row per topic partition in the batch: bounded by the topic's partition count.
     spans = (batch.groupBy("topic", "partition")
@@ -148,34 +149,35 @@ def new_records(batch: DataFrame, batch_id: int, sink: str, fmt: str = "parquet"
         return batch
     in_span = reduce(or_, [(F.col("topic") == r.topic) & (F.col("partition") == r.partition)
                            & F.col("offset").between(r.lo, r.hi) for r in spans])
-    earlier = (spark.read.format(fmt).option("basePath", sink).load(paths)
+    earlier = (spark.read.option("basePath", f"{sink}/{_SEEN}").parquet(*paths)
                .where((F.col(BATCH_ID) != F.lit(batch_id)) & in_span)
                .select(*RECORD_ID))
     return batch.join(earlier, RECORD_ID, "left_anti")
 
 
-def record_sink_writer(path: str, fmt: str = "parquet",
-                       block_offsets: int = DEFAULT_BLOCK_OFFSETS):
-    """``foreachBatch`` body writing broker records (with ``partition`` and
-    ``offset``) to ``path`` under ``topic_partition=/offset_block=/batch_id=``.
+def note_records(df: DataFrame, batch_id: int, path: str,
+                 block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> None:
+    """Note the ids of a batch's records, so that :func:`new_records` knows their copies.
 
-    Each batch's folders are replaced whole (dynamic partition overwrite), then
-    the batch is marked done under ``_batches``; a replay of a batch marked done
-    writes nothing, so streams reading ``path`` never see its files change.
+    Note them before the batch is written: one that breaks off in between ignores its own notes
+    when it is repeated, and a complete one is never without them.
     """
-    from cabflow.sources.files import path_exists, touch
+    ids = df.select(*RECORD_ID, F.col("partition").alias(TOPIC_PARTITION),
+                    F.floor(F.col("offset") / F.lit(block_offsets)).alias(OFFSET_BLOCK),
+                    F.lit(batch_id).cast("bigint").alias(BATCH_ID))
+    (ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(TOPIC_PARTITION, OFFSET_BLOCK, BATCH_ID).parquet(f"{path}/{_SEEN}"))
+
+
+def record_sink_writer(path: str, fmt: str = "parquet", block_offsets: int = DEFAULT_BLOCK_OFFSETS,
+                       partition_by: tuple[str, ...] = ()):
+    """:func:`batch_writer` for broker records (with ``partition`` and ``offset``), which also
+    notes their ids."""
+    write_batch = batch_writer(path, fmt, partition_by)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        done = f"{path}/{_DONE_BATCHES}/{batch_id}"
-        if path_exists(spark, done):
-            return
-        out = df.select("*", F.col("partition").alias(TOPIC_PARTITION),
-                        F.floor(F.col("offset") / F.lit(block_offsets)).alias(OFFSET_BLOCK),
-                        F.lit(batch_id).cast("bigint").alias(BATCH_ID))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(TOPIC_PARTITION, OFFSET_BLOCK, BATCH_ID).format(fmt).save(path))
-        touch(spark, done)
+        note_records(df, batch_id, path, block_offsets)
+        write_batch(df, batch_id)
     return write
 
 
@@ -196,31 +198,33 @@ def run_every(writer, checkpoint: str, interval: str = "10 seconds"):
             .trigger(processingTime=interval).start())
 
 
-def batch_writer(path: str, fmt: str = "parquet"):
+def batch_writer(path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()):
     """``foreachBatch`` body writing each micro-batch to ``<path>/batch_id=<id>``.
 
-    A replayed batch carries the same records as its first attempt: a folder
-    its first attempt completed is left as it is (so streams reading ``path``
-    never see its files change), and an interrupted one is rewritten whole.
+    The rows of a batch become visible together, when all are written. What a broken-off batch
+    has written stays unseen. A replay carries the same records as the first attempt; if that
+    was completed, it writes nothing, so streams that read ``path`` receive each row once.
     """
-    from cabflow.sources.files import is_complete
 
     def write(df: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
-        if not is_complete(df.sparkSession, target):
-            df.write.mode("overwrite").format(fmt).save(target)
+        spark = df.sparkSession
+        target = f"{path}/{BATCH_ID}={batch_id}"
+        if path_exists(spark, target):
+            return
+        staged = f"{path}/{_WRITING}/{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).format(fmt).save(staged)
+        publish_folder(spark, staged, target)
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Everything written by :func:`batch_writer`, with its ``batch_id`` column."""
-    from cabflow.sources.files import path_exists
-    if not path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.format(fmt).load(path)
+    if schema is None:
+        return spark.read.format(fmt).load(path)
+    if not any(name.startswith(BATCH_ID) for name in list_subdirs(spark, path)):
+        return spark.createDataFrame([], f"{schema}, {BATCH_ID} bigint")
+    return spark.read.format(fmt).schema(f"{schema}, {BATCH_ID} bigint").load(path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:

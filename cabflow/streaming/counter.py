@@ -18,6 +18,7 @@ from cabflow.sources.tables import broker_topic_path
 from cabflow.streaming.broker import (
     TopicSource,
     batch_writer,
+    latest_per_key,
     new_records,
     record_sink_writer,
     read_batches,
@@ -95,55 +96,107 @@ def start_counter_consumer(spark: SparkSession, source: TopicSource, sink: str,
 
 SESSION_COLUMNS = ["session_start", "session_end", "messages", "valid_messages",
                    "distinct_numbers", "min_number", "max_number"]
+RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, number bigint, "
+                 "is_valid boolean, hour bigint")
+SESSION_SCHEMA = ("topic string, session_start timestamp, session_end timestamp, messages bigint, "
+                  "valid_messages bigint, distinct_numbers bigint, min_number bigint, max_number bigint, "
+                  "joined boolean")
 
 
-def summarize_sessions(decoded: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Sessions of records whose consecutive broker times differ by at most ``gap``,
-    per topic.
+def _hour(ts: str) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_seconds(ts) / 3600)
 
-    Each clock hour is split into pieces of sessions by itself, so a busy topic is
-    spread over many tasks; only the pieces, a few per hour, are then put in order
-    and joined where the gap between them is short enough. Distinct numbers are
-    gathered per piece and counted across the pieces of a session.
-    """
-    valid = F.col("is_valid")
-    pieces = (decoded.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"),
-                              F.session_window("timestamp", gap).alias("s"))
-              .agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"),
-                   F.count(F.lit(1)).alias("messages"),
-                   F.count(F.when(valid, 1)).alias("valid_messages"),
-                   F.min(F.when(valid, F.col("number"))).alias("min_number"),
-                   F.max(F.when(valid, F.col("number"))).alias("max_number"),
-                   F.collect_set(F.when(valid, F.col("number"))).alias("numbers")))
+
+def _spans(records: DataFrame, gap: str) -> DataFrame:
+    """``topic``, ``start`` and ``end`` of the sessions within each clock hour, so that a busy
+    topic is spread over many tasks."""
+    return records.groupBy("topic", _hour("timestamp"), F.session_window("timestamp", gap)).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
+
+
+def _joined_spans(spans: DataFrame, gap: str) -> DataFrame:
+    """``spans`` with ``session_start`` and ``session_end`` of the session each belongs to: those
+    at most ``gap`` apart are one. A topic has a few spans an hour, whatever its volume."""
     in_order = Window.partitionBy("topic").orderBy("start")
-    previous_end = F.lag("end").over(in_order)
-    opens = previous_end.isNull() | (F.col("start") > previous_end + F.expr(f"INTERVAL {gap}"))
-    sessions = (pieces.select("topic", "start", "end")
-                .withColumn("opened", F.when(opens, F.col("start")))
-                .select("topic", "start", F.last("opened", ignorenulls=True).over(in_order)
-                        .alias("session_start")))
-    pieces = pieces.join(sessions, ["topic", "start"])
-    key = ["topic", "session_start"]
-    numbers = (pieces.select(*key, F.explode("numbers").alias("number"))
-               .groupBy(*key).agg(F.count_distinct("number").alias("distinct_numbers")))
-    return (pieces.groupBy(*key)
-            .agg(F.max("end").alias("session_end"), F.sum("messages").alias("messages"),
-                 F.sum("valid_messages").alias("valid_messages"),
-                 F.min("min_number").alias("min_number"), F.max("max_number").alias("max_number"))
-            .join(numbers, key, "left").select(*SESSION_COLUMNS))
+    ended = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ended.isNull() | (F.col("start") > ended + F.expr(f"INTERVAL {gap}"))
+    numbered = spans.withColumn("opened", F.when(opens, F.col("start"))).withColumn(
+        "session_start", F.last("opened", ignorenulls=True).over(in_order))
+    return numbered.withColumn("session_end", F.max("end").over(
+        Window.partitionBy("topic", "session_start"))).drop("opened")
+
+
+def changed_sessions(fresh: DataFrame, known: DataFrame, records: DataFrame, gap: str) -> DataFrame:
+    """The sessions that ``fresh`` records open, extend or join, counted anew.
+
+    ``known`` holds the sessions so far and ``records`` all records by ``hour``, the fresh ones
+    included; only the hours of changed sessions are read. A known session that another one has
+    taken up is returned as ``joined``.
+    """
+    gap_length = F.expr(f"INTERVAL {gap}")
+    new = _spans(fresh, gap)
+    span = new.agg(F.min("start").alias("first"), F.max("end").alias("last")).first()
+    near = known.where((F.col("session_start") <= F.lit(span.last) + gap_length)
+                       & (F.col("session_end") >= F.lit(span.first) - gap_length))
+    spans = new.unionByName(near.select(
+        "topic", F.col("session_start").alias("start"), F.col("session_end").alias("end"),
+        F.col("session_start").alias("known_start")), allowMissingColumns=True)
+    has_new = F.max(F.col("known_start").isNull()).over(Window.partitionBy("topic", "session_start"))
+    touched = _joined_spans(spans, gap).withColumn("has_new", has_new).where("has_new")
+    sessions = touched.select("topic", "session_start", "session_end").distinct()
+    hours = sessions.withColumn("hour", F.explode(F.sequence(_hour("session_start"), _hour("session_end"))))
+    valid = F.when(F.col("is_valid"), F.col("number"))
+    counted = records.join(hours, ["topic", "hour"]).where(
+        F.col("timestamp").between(F.col("session_start"), F.col("session_end"))
+    ).groupBy("topic", "session_start", "session_end").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_valid").alias("valid_messages"),
+        F.nullif(F.count_distinct(valid), F.lit(0)).alias("distinct_numbers"),
+        F.min(valid).alias("min_number"), F.max(valid).alias("max_number"), F.lit(False).alias("joined"))
+    taken_up = touched.where("known_start > session_start").select(
+        "topic", F.col("known_start").alias("session_start"), F.col("end").alias("session_end"),
+        F.lit(True).alias("joined"))
+    return counted.unionByName(taken_up, allowMissingColumns=True)
+
+
+def current_sessions(spark: SparkSession, sink: str) -> DataFrame:
+    """The sessions as the batches so far have left them, with their ``topic``."""
+    versions = read_batches(spark, f"{sink}/sessions", SESSION_SCHEMA)
+    return latest_per_key(versions, ["topic", "session_start"]).where("not joined").drop("joined")
+
+
+def _session_batch_writer(sink: str, gap: str):
+    """``foreachBatch`` body: the batch's new records, then the sessions that they change."""
+    records = f"{sink}/records"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        fresh = new_records(df, batch_id, records).select(
+            *COUNTER_OUTPUT, _hour("timestamp").alias("hour")).persist()
+        try:
+            if fresh.isEmpty():
+                return
+            record_sink_writer(records, partition_by=("hour",))(fresh, batch_id)
+            batch_writer(f"{sink}/sessions")(changed_sessions(
+                fresh, current_sessions(spark, sink), read_batches(spark, records, RECORD_SCHEMA), gap), batch_id)
+        finally:
+            fresh.unpersist()
+    return write
 
 
 def counter_sessions(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
                      gap: str = "10 minutes") -> DataFrame:
-    """Producer runs of the counter topic, one row per session.
+    """Producer runs of the counter topic, one row per session: records whose consecutive
+    broker times differ by at most ``gap``.
 
-    Consumes what the topic holds into ``<sink>/records``, each record once, and
-    summarizes all records consumed so far. Every record counts, however late: a
-    later call on the same folders corrects sessions that late records extend or
-    join, and the last session has its row too.
+    Each micro-batch keeps its records and the sessions that they change below ``sink``. Every
+    record counts, however late: it may extend or join sessions that were delivered before. A
+    later call on the same folders reads only new records and the sessions beside them. The
+    last session has its row too. Sessions of different topics are kept apart.
     """
-    records = consume_counters(spark, source, f"{sink}/records", f"{sink}/rejects", checkpoint)
-    return summarize_sessions(records, gap)
+    decoded = decode_counters(source.read_stream(spark))
+    run_to_end(decoded.writeStream.foreachBatch(_session_batch_writer(sink, gap)), checkpoint)
+    return current_sessions(spark, sink).select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import avro
@@ -25,6 +25,7 @@ from cabflow.streaming.broker import (
     batch_writer,
     latest_per_key,
     new_records,
+    note_records,
     record_sink_writer,
     read_batches,
     run_every,
@@ -142,10 +143,55 @@ def start_ride_consumer(spark: SparkSession, source: TopicSource, registry: Regi
                      checkpoint, interval)
 
 
+# The columns that folder names hold come last, as Spark adds them to what it reads.
+LAKE_RIDE_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key_vendorId int, "
+    "vendorId int, passenger_count int, trip_distance float, payment_type int, "
+    "total_amount float, batch_id bigint, period string")
+
+
+def _utc_month(ts: str) -> Column:
+    """``yyyy-MM`` in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(ts) / 86_400).cast("int")
+    return F.left(F.date_from_unix_date(days).cast("string"), F.lit(7))
+
+
+def land_rides(spark: SparkSession, source: TopicSource, registry: Registry, table: str,
+               rejects: str, checkpoint: str) -> None:
+    """Land what the topic holds in a lake table by ``period``, the month of the broker time.
+
+    The table has every record that decodes, once. The rows of a micro-batch become visible
+    together, so other jobs may read the table, also as a stream (:func:`lake_rides`), while
+    this one runs, breaks off or is repeated. Failed records go to ``rejects`` with their raw
+    bytes and the reason.
+    """
+    write_rides, write_rejects = batch_writer(table, partition_by=("period",)), batch_writer(rejects)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = new_records(df, batch_id, table).persist()
+        try:
+            note_records(fresh, batch_id, table)
+            write_rejects(fresh.where("error is not null").select(
+                "topic", "partition", "offset", "timestamp", "key", "value",
+                F.col("error").alias("reason")), batch_id)
+            write_rides(fresh.where("error is null").select(
+                _utc_month("timestamp").alias("period"), *RIDE_OUTPUT[:-1]), batch_id)
+        finally:
+            fresh.unpersist()
+
+    run_to_end(decode_rides(source.read_stream(spark), registry).writeStream.foreachBatch(write), checkpoint)
+
+
+def lake_rides(spark: SparkSession, table: str, stream: bool = False) -> DataFrame:
+    """The table of :func:`land_rides`, or a ``stream`` of the rows that it gets."""
+    rides = (spark.readStream if stream else spark.read).schema(LAKE_RIDE_SCHEMA).parquet(table)
+    return rides.select("period", *RIDE_OUTPUT[:-1])
+
+
 def decoded_rides_stream(spark: SparkSession, decoded: str) -> DataFrame:
     """The decoded, once-only ride table written by :func:`consume_rides`, read as
-    a stream of its new files."""
-    return spark.readStream.schema(RIDE_TABLE_SCHEMA).parquet(decoded)
+    a stream of its new batches. The folder has to exist, but may still be empty."""
+    return spark.readStream.schema(f"{RIDE_TABLE_SCHEMA}, batch_id bigint").parquet(decoded).drop("batch_id")
 
 
 def _vendor_totals(spark: SparkSession, decoded: str) -> DataFrame:

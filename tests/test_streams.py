@@ -263,6 +263,23 @@ def test_vendor_totals_equal_sums_of_decoded_rides(ride_run):
     assert_same_rows(ride_run["totals"].collect(), expected, "vendor totals")
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_rides_in_the_lake_are_those_that_decode(spark, data_root, tmp_path, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    records, registry = capture_rows(spark, folder, "ride_messages"), registry_of(spark, folder)
+    topic, table = str(tmp_path / "topic"), str(tmp_path / "rides")
+    # Two deliveries, the second of which repeats a tenth of the first.
+    half = len(records) // 2
+    for i, part in enumerate((records[:half], records[half:] + records[:half // 10])):
+        write_capture(topic, f"part-{i}.parquet", part)
+        rides.land_rides(spark, TopicSource(path=topic), registry, table, str(tmp_path / "rejects"),
+                         str(tmp_path / "checkpoint"))
+    decoded = expected_rides(records, registry)
+    expected = [(e[3].strftime("%Y-%m"), *e[:-1]) for e in decoded if e[-1] is None]
+    assert_same_rows(rows_utc(rides.lake_rides(spark, table).collect()), expected, "rides in the lake")
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == len(decoded) - len(expected)
+
+
 def test_minute_counts_cover_every_record(ride_run):
     counts = defaultdict(lambda: [0, 0.0])
     for e in ride_run["expected"]:
@@ -382,12 +399,11 @@ def test_throttled_consume_spreads_over_batches_and_keeps_each_record_once(spark
     work = str(tmp_path / "work")
     got = counter.consume_counters(spark, TopicSource(path=topic, max_per_trigger=1),
                                    f"{work}/out", f"{work}/rejects", f"{work}/ckpt").collect()
-    done = sorted(n for n in os.listdir(f"{work}/out/_batches") if not n.startswith("."))
-    assert done == ["0", "1", "2"]
-    blocks = os.listdir(f"{work}/out/topic_partition=0")
+    names = ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert sorted(n for n in os.listdir(f"{work}/out") if n.startswith("batch_id")) == names
+    blocks = os.listdir(f"{work}/out/_seen/topic_partition=0")
     assert blocks == ["offset_block=0"]
-    batches = sorted(os.listdir(f"{work}/out/topic_partition=0/offset_block=0"))
-    assert batches == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert sorted(os.listdir(f"{work}/out/_seen/topic_partition=0/offset_block=0")) == names
     assert_same_rows(rows_utc(got), expected_counters(parts[0] + parts[1] + parts[2]),
                      "throttled consume")
 
@@ -426,6 +442,48 @@ def test_sessions_keep_runs_that_arrive_hours_late(spark, tmp_path):
     assert_same_rows(rows_utc(got), sessions_by_brute_force(sum(runs, [])), "late sessions")
 
 
+def test_late_records_extend_and_join_delivered_sessions(spark, tmp_path):
+    t0 = dt.datetime(2024, 5, 1, 6, 40, tzinfo=UTC)
+    topic, places = str(tmp_path / "topic"), (str(tmp_path / "s"), str(tmp_path / "ckpt"))
+    # Runs made up for the test: minutes after t0, in three deliveries. The second fills the gap
+    # between two sessions and opens one before them, the third only adds to the last session.
+    deliveries = [(0, 5, 22, 30, 200), (13, 14, -60), (201,)]
+    records = []
+    for i, minutes in enumerate(deliveries):
+        own = [made_up_counter_records(t0 + dt.timedelta(minutes=m), len(records) + k, [b'{"number": %d}' % m])[0]
+               for k, m in enumerate(minutes)]
+        records += own
+        write_capture(topic, f"part-{i}.parquet", own)
+        got = counter.counter_sessions(spark, TopicSource(path=topic), *places).collect()
+        assert_same_rows(rows_utc(got), sessions_by_brute_force(records), f"sessions after delivery {i}")
+    assert [r.messages for r in sorted(got)] == [1, 6, 2]
+
+
+def test_a_batch_that_broke_off_is_never_seen_and_repeated_once(spark, tmp_path, monkeypatch):
+    from cabflow.streaming import broker
+    # Records made up for the test.
+    records = made_up_counter_records(dt.datetime(2024, 6, 1, tzinfo=UTC), 0, [b'{"number": 1}'] * 4)
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    write_capture(topic, "part-0.parquet", records)
+    places = (TopicSource(path=topic), out, str(tmp_path / "rejects"), str(tmp_path / "ckpt"))
+
+    def broken(*args):
+        raise RuntimeError("stopped")
+
+    def received():
+        seen = spark.readStream.schema("offset bigint, batch_id bigint").parquet(out).select("offset")
+        broker.run_to_end(seen.writeStream.foreachBatch(broker.batch_writer(str(tmp_path / "seen"))),
+                          str(tmp_path / "reader"))
+        return sorted(r.offset for r in broker.read_batches(spark, str(tmp_path / "seen"), "offset bigint").collect())
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(broker, "publish_folder", broken)
+        counter.consume_counters(spark, *places)
+    assert received() == []
+    assert counter.consume_counters(spark, *places).count() == 4
+    assert received() == [0, 1, 2, 3]
+
+
 def test_once_sink_reads_only_the_offset_blocks_a_batch_touches(spark, tmp_path):
     from cabflow.streaming import broker
     start = dt.datetime(2024, 6, 1, 0, 0, tzinfo=UTC)
@@ -487,12 +545,11 @@ def test_long_running_consumer_picks_up_new_deliveries_once(spark, tmp_path):
         deadline = time.time() + 90
         wrote_second = False
         while time.time() < deadline:
-            done = os.path.isdir(f"{work}/out/_batches") and [
-                n for n in os.listdir(f"{work}/out/_batches") if not n.startswith(".")]
+            done = os.path.isdir(f"{work}/out/batch_id=0")
             if done and not wrote_second:
                 write_capture(topic, "part-1.parquet", second)
                 wrote_second = True
-            if wrote_second and os.path.isdir(f"{work}/out"):
+            if wrote_second:
                 got = spark.read.parquet(f"{work}/out").collect()
                 if len({r.offset for r in got}) == 5:
                     break

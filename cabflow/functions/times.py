@@ -19,7 +19,7 @@ def on_month_day(ts: Column | str, month: int, day: int) -> Column:
 
 def period_label(ts: Column | str) -> Column:
     """``yyyy-MM`` of a time."""
-    return F.date_format(_c(ts), "yyyy-MM")
+    return F.left(_c(ts).cast("string"), F.lit(7))
 
 
 def hour_start(ts: Column | str) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
-CSV_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Characters of ``yyyy-MM-dd HH:mm:ss``.
+CSV_TIME_LENGTH = 19
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -91,11 +92,13 @@ def csv_time_text(ts: Column, keep_fraction: bool = True) -> Column:
     appended, so the text reads back to the same value; whole-second times are
     written exactly as ``yyyy-MM-dd HH:mm:ss``.
     """
-    seconds = F.date_format(ts, CSV_SECONDS_FORMAT)
+    # The text of the value itself: formatting would first turn it into a time of the session's
+    # zone, which skips an hour in spring.
+    text = ts.cast("string")
+    seconds = F.left(text, F.lit(CSV_TIME_LENGTH))
     if not keep_fraction:
         return seconds
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", seconds).otherwise(
-        F.date_format(ts, CSV_SECONDS_FORMAT + ".SSSSSS"))
+    return F.when(F.length(text) > CSV_TIME_LENGTH, F.rpad(text, CSV_TIME_LENGTH + 7, "0")).otherwise(seconds)
 
 
 def double_text(x: Column) -> Column:

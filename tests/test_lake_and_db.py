@@ -363,3 +363,45 @@ def test_csv_export_of_one_period(spark, trips, tmp_path):
     got = sorted(r.tpep_pickup_datetime for r in out.collect())
     assert got == ["2024-02-01 00:00:00", "2024-02-11 12:00:00"]
     assert ingest.trips_csv_export(trips, str(tmp_path / "none"), period="2030-01").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_csv_times_do_not_depend_on_the_session_time_zone(spark, zones, tmp_path, zone):
+    # 02:30 on 10 March 2024 does not exist in New York.
+    skipped = trips_df(spark, [trip("2024-03-10 02:30:00", "2024-03-10 02:45:00.250000")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        back = ingest.lake_publish_month(skipped, zones, str(tmp_path / "lake"), "2024-03")
+        assert_same_rows(back.select(*TRIP_COLUMNS).collect(), skipped.select(*TRIP_COLUMNS).collect(), zone)
+        exported = ingest.trips_csv_export(skipped, str(tmp_path / "export")).first()
+        assert exported.tpep_pickup_datetime == "2024-03-10 02:30:00"
+        assert exported.tpep_dropoff_datetime == "2024-03-10 02:45:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("step", ["run_in_transaction", "replace_table"])
+def test_months_are_loaded_whole_and_once(spark, trips, monkeypatch, step):
+    db = ingest.Database.local()
+    whole = getattr(jdbc, step)
+
+    def broken(*args, **kwargs):
+        if step == "replace_table":
+            whole(*args, **kwargs)  # the staged rows are written, but never published
+        raise RuntimeError("stopped")
+
+    def stored():
+        return jdbc.read_table(spark, db.url, db.trip_table, db.driver).collect()
+
+    first = trips.where("file_month = '2024-01'")
+    assert ingest.load_missing_months(first, db) == {"2024-01": 6}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jdbc, step, broken)
+        ingest.load_missing_months(trips, db)
+    assert_same_rows(stored(), first.collect(), "after the break")
+    assert ingest.load_missing_months(trips, db) == {"2024-02": 2}
+    assert ingest.load_missing_months(trips, db) == {}
+    assert_same_rows(stored(), trips.collect(), "all months")
+    assert {r.file_month: r.rows_loaded for r in ingest.loaded_months(spark, db).collect()} == {
+        "2024-01": 6, "2024-02": 2}

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from cabflow.plans import analytics, landing, sketches, trip_layouts, trip_quality, trip_reports
+from cabflow.plans import (
+    analytics,
+    clean_trips,
+    landing,
+    sketches,
+    trip_layouts,
+    trip_quality,
+    trip_reports,
+    trips_under_way,
+)
 from cabflow.sources import landed_csv
+from cabflow.streaming import audit
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -49,6 +59,9 @@ CASES = [
     (trip_quality.zone_null_tokens_from_tables, trip_quality.ZONE_NULL_TOKENS_SQL),
     (trip_layouts.row_index_from_tables, trip_layouts.ROW_INDEX_SQL),
     (trip_layouts.warehouse_projection_from_tables, trip_layouts.WAREHOUSE_PROJECTION_SQL),
+    (trips_under_way.trips_under_way_by_hour_from_tables, trips_under_way.TRIPS_UNDER_WAY_SQL),
+    (clean_trips.clean_trip_table_from_tables, clean_trips.CLEAN_TRIP_TABLE_SQL),
+    (audit.topic_capture_audit_from_tables, audit.TOPIC_CAPTURE_AUDIT_SQL),
     (landing.file_line_count_from_tables, landed_csv.FILE_LINE_COUNT_SQL),
 ]
 

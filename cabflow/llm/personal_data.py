@@ -1,17 +1,19 @@
-"""Finding personal data by fixed formats and by labels learned from the corpus itself.
-
-E-mail addresses, IP addresses, card numbers and phone numbers have formats. Other
-identifiers, such as user names or member numbers, often follow a label: ``contact: ...`` or
-``id = ...``. Values with a known format are the seeds. Labels that mostly stand before known
-values are trusted, values that trusted labels announce become known, and a few rounds of
-this over the graph of labels and values, run by Spark, settle the confidence of each label.
-Labels of high confidence then reveal identifiers whose format nobody listed.
+"""Finding personal data by fixed formats and by contexts learned from the corpus itself.
+
+E-mail addresses, IP addresses, card numbers and phone numbers have formats. Values with such a
+format are the seeds. What stands around them makes patterns: the one to three words before and
+after a value, and labels such as ``contact:`` or ``id =``. Patterns that mostly hold known
+values are trusted, values in trusted patterns become known, and a few rounds of this over the
+graph of patterns and values, run by Spark, settle the confidence of each pattern. Patterns of
+high confidence then reveal identifiers whose format nobody listed: user names, member numbers,
+keys.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +24,7 @@ from cabflow.llm.tables import read_corpus, stored
 from cabflow.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-#: The kind of identifiers found by their label.
+#: The kind of identifiers found by their context.
 LABELLED = "id"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,7 +36,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = str.maketrans("", "", " ().-+")
 #: A word, a colon, equals or number sign, and the value after it.
 _ANNOUNCED = re.compile(
-    r"(?<![\w-])([^\W\d][\w-]{0,30}) ?([:=#]) ?[\"'(<]?([^\s\"'()<>,;]{4,})")
+    r"(?<![\w-])([^\W\d][\w-]*) ?([:=#]) ?[\"'(<]?([^\s\"'()<>,;]{4,})")
+#: What may be an identifier after plain words: six characters or more, with a digit among them.
+_CANDIDATE = re.compile(
+    r"(?<![^\s\"'()<>,;:=#])[^\s\"'()<>,;:=#0-9]*+[0-9][^\s\"'()<>,;:=#]*+")
+SHORTEST_CANDIDATE = 6
+#: Words before and after a value that make a pattern, and the characters searched for them.
+CONTEXT_WORDS, CONTEXT_CHARACTERS = 3, 80
+#: Blanks and marks between a value and the words around it.
+MARKS = " \t\n\r\"'()<>,;:=#"
 
 SCAN_SCHEMA = ("row_key bigint, doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
                "n_phone bigint, base_spans string, announced array<struct<label:string,"
@@ -73,22 +83,54 @@ def format_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
-def announced_values(text: str, known: dict[str, list[tuple[int, int]]]) -> list[dict]:
-    """Labels and the values after them; values that overlap a ``known`` span are known."""
-    found, spans = [], [span for kind in KINDS for span in known[kind]]
+def _hashed(value: str) -> int:
+    digest = hashlib.blake2b(value.lower().encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The patterns of plain words that stand around a value."""
+    before = text[max(0, start - CONTEXT_CHARACTERS): start].rstrip(MARKS).lower().split()[-CONTEXT_WORDS:]
+    after = text[end: end + CONTEXT_CHARACTERS].lstrip(MARKS).lower().split()[:CONTEXT_WORDS]
+    return [*(" ".join([*before[-n:], "_"]) for n in range(1, len(before) + 1)),
+            *(" ".join(["_", *after[:n]]) for n in range(1, len(after) + 1))]
+
+
+def values_in_context(text: str, known: dict[str, list[tuple[int, int]]]) -> list[dict]:
+    """Patterns and the values in them; values that overlap a ``known`` span are known."""
+    found, spans = [], sorted(span for kind in KINDS for span in known[kind])
+
+    merged: list[list[int]] = []
+    for start, end in spans:
+        if merged and start < merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    ends = [end for _, end in merged]
+
+    def is_known(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)  # the first span that ends after ``start``
+        return at < len(merged) and merged[at][0] < end
+
     for match in _ANNOUNCED.finditer(text) if any(sign in text for sign in ":=#") else ():
         start, end = match.span(3)
-        value = hashlib.blake2b(match[3].lower().encode("utf-8", "replace"), digest_size=8).digest()
-        found.append({"label": f"{match[1].lower()} {match[2]}",
-                      "value": int.from_bytes(value, "little", signed=True),
-                      "known": any(a < end and start < b for a, b in spans),
-                      "plain": not any(c.isdigit() or c == "@" for c in match[3]),
+        found.append({"label": f"{match[1].lower()} {match[2]}", "value": _hashed(match[3]),
+                      "known": is_known(start, end), "plain": not any(c.isdigit() or c == "@" for c in match[3]),
                       "start": start, "end": end})
+    others = []
+    for match in _CANDIDATE.finditer(text):
+        end = match.start() + len(match[0].rstrip(".!?"))
+        if end - match.start() >= SHORTEST_CANDIDATE and not is_known(match.start(), end):
+            others.append((match.start(), end))
+    for is_seed, places in ((True, spans), (False, others)):
+        found += [{"label": label, "value": _hashed(text[start:end]), "known": is_seed, "plain": False,
+                   "start": start, "end": end}
+                  for start, end in places for label in _contexts(text, start, end)]
     return found
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """One row per document with its formatted values and its labelled ones."""
+    """One row per document with its formatted values and all values in context."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,7 +139,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                 spans = format_spans(text)
                 rows.append((key, doc_id, *(len(spans[kind]) for kind in KINDS),
                              ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in spans[kind]),
-                             announced_values(text, spans)))
+                             values_in_context(text, spans)))
             yield pd.DataFrame(rows, columns=["row_key", "doc_id", *(f"n_{kind}" for kind in KINDS),
                                               "base_spans", "announced"])
 
@@ -112,7 +154,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def trusted_labels(values: DataFrame, rounds: int = 3, least_confidence: float = 0.7,
                    least_known: int = 3) -> DataFrame:
-    """Labels (``label``, ``confidence``) that mostly announce identifiers.
+    """Patterns (``label``, ``confidence``) that mostly hold identifiers.
 
     ``values`` has ``label``, ``value`` and ``known``. A label's confidence is the mean score
     of its distinct values, one more unknown value added. A known value scores 1, any other
@@ -133,7 +175,7 @@ def trusted_labels(values: DataFrame, rounds: int = 3, least_confidence: float =
 
 
 def _labelled_spans(scanned: DataFrame) -> DataFrame:
-    """Per row key, the values that only their label gives away. Plain words, without a digit
+    """Per row key, the values that only their context gives away. Plain words, without a digit
     or an @, are left alone even after a trusted label."""
     values = stored(scanned.select("row_key", F.explode("announced").alias("found"))
                     .select("row_key", "found.*"), "announced")
@@ -186,10 +228,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             text, [] if found is None else [(s["start"], s["end"]) for s in found])
             for text, found in zip(texts, spans, strict=True)], dtype=object)
 
-    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    spans = extra.select(F.col("row_key").alias("__key"), F.col("extra").alias("__spans"))
-    return docs.withColumn("__key", key).join(spans, "__key", "left").withColumn(
-        "text", masked("text", "__spans")).select(docs.columns)
+    # Kept in one column, so that no name of ``docs`` can clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key"))
+    return rows.join(extra, "row_key", "left").select(*[
+        masked("row.text", "extra").alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

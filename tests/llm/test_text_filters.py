@@ -114,6 +114,58 @@ def test_long_labelled_identifiers_are_masked_to_their_end(spark):
     assert masked[50] == "contact: [ID] is here"
 
 
+def test_words_around_known_values_reveal_identifiers(spark):
+    # All people, numbers and keys are made up.
+    rows = [(i, f"{prose(i, 20)} my member number user{i}@mail.example.com is new") for i in range(20, 40)]
+    rows += [(i, f"{prose(i, 20)} write to 10.0.{i}.7 before noon") for i in range(40, 60)]
+    rows += [(60, "Ask for member number AB-1234-X, please."), (61, 'They set token = "1beb58b8af68" before noon'),
+             (62, "Room 123456 was opened in summer 2019-07-01"), (63, f"number {'7x' * 30_000}")]
+    found = {r.doc_id: r.spans for r in find_personal_data(documents(spark, rows)).collect()}
+    assert found[60] == "id:22:31" and found[61] == "id:18:30" and found[62] == ""
+    assert found[63] == "id:7:60007"
+
+
+def test_masking_keeps_columns_whatever_their_names(spark):
+    docs = documents(spark, [(1, "a@b.example")]).selectExpr("*", "'kept' AS row_key", "7 AS extra", "1 AS __key")
+    row = mask_personal_data(docs).first()
+    assert (row.text, row.row_key, row.extra, row["__key"]) == ("[EMAIL]", "kept", 7, 1)
+
+
+def test_formats_equal_those_of_plain_expressions():
+    chance = np.random.default_rng(8)
+
+    def luhn_sum(digits):
+        return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits)))
+
+    for _ in range(3000):
+        text = "".join(chance.choice(list("0123456789+-. ()a"), 40))
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+                 if 13 <= len(d := re.sub(r"\D", "", m[0])) <= 19 and luhn_sum(d) % 10 == 0]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+                  if 9 <= len(re.sub(r"\D", "", m[0])) <= 15]
+        found = format_spans(text)
+        assert (found["card"], found["phone"]) == (cards, phones)
+
+
+def test_insults_are_found_in_every_run_of_letters(spark):
+    model = toxic_spans.ToxicityModel({"zorgish.": 9.0}, -3.0, np.zeros((2, 2)))
+    rows = [(1, "you,zorgish"), (2, "x/zorgish!"), (3, "you,zorg"), (None, "fine")]
+    scores = {r.doc_id: r.score for r in toxic_spans.score_toxicity(documents(spark, rows), model).collect()}
+    assert scores[1] > 0.9 and scores[2] > 0.9 and scores[3] < 0.1 and scores[None] < 0.1
+
+
+def test_toxicity_of_empty_tables(spark):
+    docs, labels = documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int")
+    model = toxic_spans.learn_toxicity(docs, labels)
+    assert toxic_spans.score_toxicity(docs, model).count() == toxic_spans.without_toxic(docs, model).count() == 0
+
+
+def test_lines_of_very_many_separators_are_cleaned(spark):
+    rows = [(1, "· ab " * 100_000), (2, "| one | two | three |"), (3, "· one or two.")]
+    left = {r.doc_id: r.n_removed_lines for r in clean_lines(documents(spark, rows)).collect()}
+    assert left == {1: 1, 2: 1, 3: 0}
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     words = word_hashes("a b c d e f g h i j k l")
     assert tile(words, word_hashes("x g h i j k l y a b c d e f")) == [(0, 8, 6), (6, 1, 6)]

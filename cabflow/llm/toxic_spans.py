@@ -39,12 +39,11 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def word_features(word: str) -> list[str]:
-    """A word's form and its beginnings of three to six letters, in lower case."""
-    found = _LETTERS.search(word)
-    if found is None:
-        return []
-    form = found[0].lower()[:40]
-    return [f"{form}.", *(form[:n] for n in range(3, min(6, len(form)) + 1))]
+    """The form and the beginnings of three to six letters, in lower case, of every run of
+    letters in a word: ``you,idiot`` has two."""
+    forms = dict.fromkeys(form.lower()[:40] for form in _LETTERS.findall(word))
+    return list(dict.fromkeys(feature for form in forms for feature in (
+        f"{form}.", *(form[:n] for n in range(3, min(6, len(form)) + 1)))))
 
 
 @dataclass
@@ -126,7 +125,8 @@ def fit_toxicity(texts: list[str], toxic: list[bool], rounds: int = 120) -> Toxi
     windows, labels = _labelled_windows(texts, toxic)
     names = sorted({f for window in windows for features in window for f in features})
     number = {name: at + 1 for at, name in enumerate(names)}  # 0 stands for no feature
-    length, widest = 2 * CONTEXT + 1, 5
+    length = 2 * CONTEXT + 1
+    widest = max((len(own) for window in windows for own in window), default=1)
     features = np.zeros((len(windows), length, widest), dtype=np.int32)
     truth = np.zeros((len(windows), length), dtype=np.int8)
     there = np.zeros((len(windows), length), dtype=bool)
@@ -195,8 +195,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         learned_from(F.col("doc_id"))).select("doc_id", "toxic").distinct()
     numbers = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = {toxic: min(1.0, SAMPLE_DOCUMENTS / n) for toxic, n in numbers.items()}
-    place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_000))
-    chosen = known.where(place < 1_000_000 * F.when(F.col("toxic") == 1, F.lit(share.get(1, 1.0)))
+    # A number from 0 to 1, fine enough for any number of documents.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("toxicity sample")), 11) / 2.0 ** 53
+    chosen = known.where(place < F.when(F.col("toxic") == 1, F.lit(share.get(1, 1.0)))
                          .otherwise(F.lit(share.get(0, 1.0))))
     sample = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(
         F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas()
@@ -244,5 +245,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents of ``folder``, by a model learned from its labels."""
     docs = read_corpus(spark, folder)
     scored = score_toxicity(docs, learn_toxicity(docs, read_corpus(spark, folder, "labels")))
-    return scored.select("doc_id", (~learned_from(F.col("doc_id"))).alias("held_out"), "score",
+    return scored.select("doc_id", F.coalesce(~learned_from(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

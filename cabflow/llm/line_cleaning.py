@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 #: Endings of a full sentence, closing quotes and brackets after them included.
 SENTENCE_END = "[.!?…。！？]['\")\\]»”’]*[ \\t-\\r]*$"
 #: Three or more short entries between bars, arrows or dots make a navigation bar.
-NAVIGATION = "([|»›•·>][^|»›•·>]{1,40}){3,}"
+NAVIGATION = "([|»›•·>][^|»›•·>]{1,40}){3}"
 #: Phrases that web pages repeat around their content, in lower case.
 STOCK_PHRASES = ("accept all cookies", "accept cookies", "all rights reserved", "click here",
                  "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.subword_ids import WordIds
 from cabflow.llm.tables import read_corpus, stored, tokenizer_file
-from cabflow.llm.text_units import in_turns, splits_cleanly
+from cabflow.llm.text_units import PartCache, in_turns, splits_cleanly
 from cabflow.session import ship_package
 
 #: Distinct text parts whose ids each Python worker remembers.
 REMEMBERED_PARTS = 1_000_000
+REMEMBERED_FIRST_PARTS = 100_000
+CHARACTERS_AT_ONCE = 4_000_000
 END_ID = 0
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -41,14 +43,20 @@ class TokenIds:
 
     def __init__(self, vocabulary: bytes) -> None:
         self.words = WordIds(vocabulary, REMEMBERED_PARTS)
+        self.first_words = PartCache(self.words.text, REMEMBERED_FIRST_PARTS)
 
     def of(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for some in in_turns(texts):
+        for some in in_turns(texts, CHARACTERS_AT_ONCE):
             parts = [text.split(" ") for text in some]
             self.words.learn(chain.from_iterable(own[1:] for own in parts))
-            for text, (first, *rest) in zip(some, parts, strict=True):
-                found = list(map(self.words.__getitem__, rest)) if splits_cleanly(first) else [None]
-                yield self.words.text(text) if None in found else self.words.text(first) + b"".join(found)
+            for text, own in zip(some, parts, strict=True):
+                try:
+                    # Fails where a word has no ids of its own.
+                    rest = b"".join(map(self.words.__getitem__, own[1:]))
+                except TypeError:
+                    yield self.words.text(text)
+                else:
+                    yield self.first_words[own[0]] + rest if splits_cleanly(own[0]) else self.words.text(text)
 
 
 def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:

@@ -66,6 +66,8 @@ ZONE_SCHEMA = T.StructType([
     T.StructField("service_zone", T.StringType(), True),
 ])
 ZONE_COLUMNS: list[str] = [f.name for f in ZONE_SCHEMA.fields]
+# Warehouse column names, bound by position to the zone columns.
+WAREHOUSE_ZONE_NAMES: list[str] = ["LocationID", "Borough", "Zone", "ServiceZone"]
 ZONE_TEXT_COLUMNS = ("Borough", "Zone", "service_zone")
 
 # Columns of a broker record as the Kafka source presents them.

@@ -64,6 +64,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job has made in the same run."""
     fs, p = _fs_path(spark, path)
@@ -129,14 +135,16 @@ def csv_text_columns(df: DataFrame, keep_fraction: bool = True) -> list[Column]:
 
 def write_csv(df: DataFrame, path: str, keep_fraction: bool = True,
               mode: str = "overwrite", partition_by: str | None = None) -> None:
-    """Write ``df`` as CSV files with a header under ``path``; nulls are empty fields.
+    """Write ``df`` as CSV files with a header under ``path``; nulls are empty fields, and blanks
+    around a text stay.
 
     The committer leaves the completion marker only when every task succeeded.
     With ``partition_by`` each value of that column gets its own folder and an
     overwrite replaces only the folders the data holds.
     """
     writer = (df.select(*csv_text_columns(df, keep_fraction))
-              .write.mode(mode).option("header", True).option("emptyValue", ""))
+              .write.mode(mode).option("header", True).option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)

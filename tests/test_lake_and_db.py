@@ -98,6 +98,17 @@ def test_lake_reads_touch_only_the_period_folder(spark, trips, zones, tmp_path):
     assert files and all("period=2024-02" in f for f in files)
 
 
+def test_external_zones_keep_blanks_and_later_periods(spark, tmp_path):
+    root = str(tmp_path / "zone-lake")
+    first, later = (zones_df(spark, [(1, "North", name, None)]) for name in (" Old Town ", "Ærø, \"Port\""))
+    lake.publish_period(first, root, "zones", "2024-01")
+    table = lake.declare_external_zones(spark, root, "zones_external_test")
+    lake.publish_period(later, root, "zones", "2024-02")
+    lake.refresh_external(spark, table)
+    assert sorted(map(tuple, spark.table(table).collect())) == [
+        (1, "North", " Old Town ", None, "2024-01"), (1, "North", "Ærø, \"Port\"", None, "2024-02")]
+
+
 def test_external_table_sees_periods_published_later(spark, trips, zones, tmp_path):
     root = str(tmp_path / "lake")
     ingest.lake_publish_month(trips, zones, root, "2024-01")

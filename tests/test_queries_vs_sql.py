@@ -13,6 +13,7 @@ from cabflow.plans import (
     trip_quality,
     trip_reports,
     trips_under_way,
+    unusual_days,
 )
 from cabflow.sources import landed_csv
 from cabflow.streaming import audit
@@ -60,6 +61,7 @@ CASES = [
     (trip_layouts.row_index_from_tables, trip_layouts.ROW_INDEX_SQL),
     (trip_layouts.warehouse_projection_from_tables, trip_layouts.WAREHOUSE_PROJECTION_SQL),
     (trips_under_way.trips_under_way_by_hour_from_tables, trips_under_way.TRIPS_UNDER_WAY_SQL),
+    (unusual_days.day_against_usual_from_tables, unusual_days.DAY_AGAINST_USUAL_SQL),
     (clean_trips.clean_trip_table_from_tables, clean_trips.CLEAN_TRIP_TABLE_SQL),
     (audit.topic_capture_audit_from_tables, audit.TOPIC_CAPTURE_AUDIT_SQL),
     (landing.file_line_count_from_tables, landed_csv.FILE_LINE_COUNT_SQL),

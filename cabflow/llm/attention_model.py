@@ -130,8 +130,8 @@ def gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     f["logits"] += class_logs
     there = classes >= 0
     n = max(1, there.sum())
-    shares = np.exp(f["logits"] - f["logits"].max(axis=2, keepdims=True))
-    shares /= shares.sum(axis=2, keepdims=True)
+    shares = f["logits"]
+    shares /= exp_sums(shares)[..., None]
     own = np.take_along_axis(shares, np.maximum(classes, 0)[..., None], axis=2)[..., 0]
     loss = -float(np.log(np.maximum(own[there], 1e-12)).sum()) / n
     d_logits = shares
@@ -151,8 +151,10 @@ def gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     d_value = f["attention"].transpose(0, 2, 1) @ d_mixed
     d_x = d_key @ p["key"].T + d_value @ p["value"].T
     d_x[:, CONTEXT:] += d_joint[..., :WIDTH] + d_query @ p["query"].T
+    order = np.argsort(inputs, axis=None, kind="stable")
+    rows, starts = np.unique(inputs.ravel()[order], return_index=True)
     embedding = np.zeros_like(p["embedding"])
-    np.add.at(embedding, inputs, d_x)
+    embedding[rows] = np.add.reduceat(d_x.reshape(-1, d_x.shape[-1])[order], starts)
     return loss, {
         "embedding": embedding, "position": d_x.sum(axis=0), "query": product(f["x"][:, CONTEXT:], d_query),
         "key": product(f["x"], d_key), "value": product(f["x"], d_value),
@@ -249,13 +251,18 @@ def with_packed(model: AttentionModel, values: np.ndarray) -> AttentionModel:
 
 
 def learn(model: AttentionModel, texts: Iterable[list[np.ndarray]], drawn: float, rate: float,
-          seed: int) -> tuple[dict[str, np.ndarray], int]:
+          seed: int, after: float = 0.0) -> tuple[dict[str, np.ndarray], int]:
     """Arrays fitted by Adam to the share ``drawn`` of the windows of all ``texts``, and the
-    number of these windows."""
+    number of these windows.
+
+    Calls with the same texts and ``seed`` draw different windows if each starts ``after`` the
+    shares of the others, and all windows if the shares add up to one.
+    """
     p = {name: array.copy() for name, array in model.arrays.items()}
     mean = {name: np.zeros_like(a) for name, a in p.items()}
     square = {name: np.zeros_like(a) for name, a in p.items()}
-    generator, seen, step = np.random.default_rng(seed), 0, 0
+    drawing, generator = np.random.default_rng(seed).spawn(2)
+    seen, step = 0, 0
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def learn_waiting() -> None:
@@ -275,7 +282,8 @@ def learn(model: AttentionModel, texts: Iterable[list[np.ndarray]], drawn: float
 
     for some in texts:
         inputs, targets, _ = layout(some, model.places)
-        chosen = generator.random(len(inputs)) < drawn
+        place = drawing.random(len(inputs))
+        chosen = (place >= after) & (place < after + drawn)
         if chosen.any():
             aims = np.where(targets[chosen] >= 0, model.classes[targets[chosen]], -1)
             waiting.append((inputs[chosen], aims))

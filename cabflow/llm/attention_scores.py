@@ -2,8 +2,9 @@
 
 One document in five is held out; everything is learned from all the others. Every text is
 tokenized once, and its subword ids are kept for the passes to come: counts of subwords and of
-their neighbours, a few rounds of training, and the scores. In a round, every task fits the model
-to windows drawn from its own texts, and the mean of the fitted models starts the next round.
+their neighbours, the rounds of training, and the scores. In a round, every task fits the model
+to its share of the windows of its own texts, and the mean of the fitted models starts the next
+round. The rounds together learn from every window of every training text once.
 Counts of frequent words fit into every task, all other words are counted and joined by Spark.
 """
 
@@ -34,8 +35,7 @@ from cabflow.llm.text_units import in_turns
 from cabflow.llm.word_hashes import byte_word_hashes
 from cabflow.session import ship_package
 
-#: The share of all training windows that each round of training draws, and its learning rate.
-DRAWN = 1 / 24
+#: The learning rate of each round of training. Every round learns from an equal share of all windows.
 RATES = (0.01, 0.003)
 #: Words whose counts every task holds, found in about so many documents. Both bound memory
 #: only: all words of all documents are counted.
@@ -157,8 +157,9 @@ def _learner(encoded: DataFrame, model: AttentionModel, rate: float, turn: int,
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        seed = 1000 * TaskContext.get().partitionId() + turn
-        arrays, windows = learn(shared.value, _some_texts(batches, kind), DRAWN, rate, seed)
+        # The seed is the same in all rounds, so that each window is drawn in one of them.
+        arrays, windows = learn(shared.value, _some_texts(batches, kind), 1 / len(RATES), rate,
+                                TaskContext.get().partitionId(), turn / len(RATES))
         return np.append(packed(arrays).astype(np.float64) * windows, windows)
 
     return fit

@@ -12,7 +12,7 @@ import pytest
 
 from cabflow.llm import attention_model as model_module
 from cabflow.llm.array_sums import summed
-from cabflow.llm.attention_scores import sample_place, score_texts
+from cabflow.llm.attention_scores import RATES, learn_model, sample_place, score_texts
 from tests.llm.builders import documents, odd_rows, prose
 
 
@@ -50,6 +50,21 @@ def test_next_subword_probabilities_add_up_to_one():
     assert (10 ** (longer - model.log10_probabilities([start])[0])).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_training_learns_from_every_window_once(spark, monkeypatch):
+    learned = []
+
+    def noted(rows, of_task, size):
+        total = summed(rows, of_task, size)
+        learned.append(total[-1])
+        return total
+
+    monkeypatch.setattr("cabflow.llm.attention_scores.summed", noted)
+    texts = [np.arange(i, i + 24 * (i % 5 + 1)) % 50 for i in range(200)]
+    encoded = spark.createDataFrame([(ids.astype("<u2").tobytes(),) for ids in texts], "ids binary")
+    learn_model(encoded, 60)
+    assert sum(learned[-len(RATES):]) == sum(len(ids) // 24 for ids in texts)
+
+
 def test_frequency_scores_equal_a_plain_count_and_known_texts_score_better(spark, monkeypatch):
     monkeypatch.setattr("cabflow.llm.attention_scores.FREQUENT_WORDS", 50)
     rows = odd_rows() + [(i, " ".join(prose(j % 9, 25) for j in range(i, i + 6))) for i in range(100, 200)]

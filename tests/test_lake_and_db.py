@@ -9,6 +9,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabflow.operators.dimension import clean_zones
@@ -416,3 +417,19 @@ def test_months_are_loaded_whole_and_once(spark, trips, monkeypatch, step):
     assert_same_rows(stored(), trips.collect(), "all months")
     assert {r.file_month: r.rows_loaded for r in ingest.loaded_months(spark, db).collect()} == {
         "2024-01": 6, "2024-02": 2}
+
+
+def test_publishing_many_periods_does_not_sort_the_trips(spark, trips, zones, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.csv
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(name)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(trips.write), "csv", noted)
+    before = spark.conf.get(name)
+    periods = [r.file_month for r in trips.select("file_month").distinct().collect()]
+    ingest.lake_publish_months(trips, zones, str(tmp_path), periods)
+    assert seen and min(seen) >= len(periods)  # a task has a file open for each of them
+    assert spark.conf.get(name) == before

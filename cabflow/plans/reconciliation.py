@@ -62,5 +62,7 @@ def differing_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     differing = _counted(_signed(delivered, stored, "total_amount")).where("delivered <> stored").select(
         PERIOD, *DIGEST, _excess("delivered", "stored").alias("missing"),
         _excess("stored", "delivered").alias("surplus"))
-    rows = _signed(delivered, stored, *TRIP_COLUMNS).drop("delivered", "stored")
+    # Whole rows are shuffled only for the periods that differ.
+    rows = _signed(delivered, stored, *TRIP_COLUMNS).drop("delivered", "stored").join(
+        F.broadcast(differing.select(PERIOD).distinct()), PERIOD, "left_semi")
     return rows.join(differing, [PERIOD, *DIGEST]).dropDuplicates([PERIOD, *DIGEST]).drop(*DIGEST)

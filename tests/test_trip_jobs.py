@@ -95,3 +95,9 @@ def test_forecast_reads_nothing_of_the_test_week(rhythm):
     forecasts = [{(r.PULocationID, r.pickup_hour): r.forecast for r in zone_demand_forecast(trips).collect()}
                  for trips in (rhythm, changed)]
     assert forecasts[0] == pytest.approx(forecasts[1])
+
+
+def test_whole_trips_are_shuffled_only_for_periods_that_differ(spark, capsys):
+    rows = trips_df(spark, [trip("2022-01-01 08:00")]).withColumnRenamed("file_month", "period")
+    differing_rows(rows, rows.limit(0)).explain()
+    assert "LeftSemi" in capsys.readouterr().out

@@ -9,6 +9,7 @@ from cabflow.functions.text import DEFAULT_NULL_TOKENS
 from cabflow.functions.times import period_label
 from cabflow.operators.dimension import bounded_broadcast, clean_zones
 from cabflow.operators.duplicates import repeated_rows, row_copies
+from cabflow.plans.reconciliation import row_digest
 from cabflow.schemas import DELIVERED_TRIP_COLUMNS
 from cabflow.sources.tables import read_trips, read_zones
 
@@ -33,15 +34,19 @@ def trip_rule_flags() -> dict[str, F.Column]:
 def trip_quality_report(trips: DataFrame) -> DataFrame:
     """Rule violations per delivered month; a row counts under every rule it breaks.
 
-    Rows are first reduced to distinct rows with their copy counts (the one
-    shuffle that exact duplicate detection needs); each rule is a function of the
-    row, so it is evaluated once per distinct row and weighted by its copies.
+    Rows are told apart by a 128-bit digest of all their columns, and the rules that a row
+    breaks are bits of one number. So the one shuffle that duplicate detection needs, and the
+    memory of its tasks, hold a few numbers per distinct row instead of all its columns.
     """
-    distinct_rows = row_copies(trips.select(*DELIVERED_TRIP_COLUMNS))
+    flags = trip_rule_flags()
+    broken = sum((F.when(flag, F.lit(1 << bit)).otherwise(F.lit(0)) for bit, flag in enumerate(flags.values())),
+                 F.lit(0))
+    distinct_rows = row_copies(trips.select(
+        "file_month", *row_digest(DELIVERED_TRIP_COLUMNS), broken.alias("broken")))
     copies = F.col("copies")
     aggs = [F.sum(copies).alias("rows"), F.sum(copies - 1).alias("duplicate_rows")]
-    for name, flag in trip_rule_flags().items():
-        aggs.append(F.coalesce(F.sum(F.when(flag, copies)), F.lit(0)).cast("bigint").alias(name))
+    for bit, name in enumerate(flags):
+        aggs.append(F.sum(F.when(F.col("broken").bitwiseAND(F.lit(1 << bit)) != 0, copies).otherwise(0)).alias(name))
     return distinct_rows.groupBy("file_month").agg(*aggs)
 
 

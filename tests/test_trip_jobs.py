@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cabflow.plans.clean_trips import write_clean_trips
 from cabflow.plans.demand_forecast import zone_demand_forecast
 from cabflow.plans.reconciliation import differing_rows, reconcile
+from cabflow.plans.trip_quality import trip_quality_report
 from cabflow.plans.trips_under_way import trips_under_way_by_hour
 from cabflow.streaming.audit import topic_capture_audit
 from tests.builders import trip, trips_df, zones_df
@@ -97,7 +98,19 @@ def test_forecast_reads_nothing_of_the_test_week(rhythm):
     assert forecasts[0] == pytest.approx(forecasts[1])
 
 
+def _shuffles(df, capsys):
+    """What the plan's exchanges carry, as ``explain`` prints it."""
+    df.explain("formatted")
+    return [part.split("Input [")[1].split("]:")[1].splitlines()[0]
+            for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+
+
 def test_whole_trips_are_shuffled_only_for_periods_that_differ(spark, capsys):
     rows = trips_df(spark, [trip("2022-01-01 08:00")]).withColumnRenamed("file_month", "period")
     differing_rows(rows, rows.limit(0)).explain()
     assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_the_quality_report_shuffles_no_whole_trips(spark, capsys):
+    shuffled = _shuffles(trip_quality_report(trips_df(spark, [trip("2022-01-01 08:00")])), capsys)
+    assert shuffled and not any("tpep_pickup_datetime" in columns for columns in shuffled)

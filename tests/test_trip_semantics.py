@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from cabflow.operators import duplicates
 from cabflow.plans import analytics, trip_quality, trip_reports
 from tests.builders import trip, trips_df, zones_df
 
@@ -153,3 +156,14 @@ def test_month_day_label_matches_the_day_filter(spark):
         month_day_label("tpep_pickup_datetime").alias("label"),
         on_month_day("tpep_pickup_datetime", 1, 15).alias("on_day")).collect()]
     assert got == [("jan-15", True), ("jan-15", True), ("jan-16", False), ("nov-05", False)]
+
+
+def test_repeated_rows_are_grouped_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_A_TASK", 100)
+    # The second copies have another zero, which is equal.
+    rows = spark.range(1000, numPartitions=1).select(
+        F.nullif(F.col("id") % 600, F.lit(7)).alias("n"),
+        F.when(F.col("id") < 600, F.lit(0.0)).otherwise(F.lit(-0.0)).alias("x"))
+    found = duplicates.repeated_rows(rows)
+    assert found.rdd.getNumPartitions() == 11
+    assert {(r.n, r.x, r.copies) for r in found.collect()} == {(None if n == 7 else n, 0.0, 2) for n in range(400)}

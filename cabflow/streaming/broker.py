@@ -155,6 +155,15 @@ def new_records(batch: DataFrame, batch_id: int, sink: str,
     return batch.join(earlier, RECORD_ID, "left_anti")
 
 
+def by_folder(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with the rows of each folder that ``columns`` name in few tasks.
+
+    Otherwise every task writes a file into every folder, and the files grow as the product of
+    both. Spark still splits a folder that holds much of the data between tasks.
+    """
+    return df.hint("rebalance", *columns) if columns else df
+
+
 def note_records(df: DataFrame, batch_id: int, path: str,
                  block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> None:
     """Note the ids of a batch's records, so that :func:`new_records` knows their copies.
@@ -165,7 +174,8 @@ def note_records(df: DataFrame, batch_id: int, path: str,
     ids = df.select(*RECORD_ID, F.col("partition").alias(TOPIC_PARTITION),
                     F.floor(F.col("offset") / F.lit(block_offsets)).alias(OFFSET_BLOCK),
                     F.lit(batch_id).cast("bigint").alias(BATCH_ID))
-    (ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(ids, TOPIC_PARTITION, OFFSET_BLOCK).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(TOPIC_PARTITION, OFFSET_BLOCK, BATCH_ID).parquet(f"{path}/{_SEEN}"))
 
 
@@ -212,7 +222,7 @@ def batch_writer(path: str, fmt: str = "parquet", partition_by: tuple[str, ...]
         if path_exists(spark, target):
             return
         staged = f"{path}/{_WRITING}/{uuid.uuid4().hex[:12]}"
-        df.write.partitionBy(*partition_by).format(fmt).save(staged)
+        by_folder(df, *partition_by).write.partitionBy(*partition_by).format(fmt).save(staged)
         publish_folder(spark, staged, target)
     return write
 

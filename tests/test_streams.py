@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.streaming import counter, rides
-from cabflow.streaming.broker import TopicSource
+from cabflow.streaming.broker import TopicSource, record_sink_writer
 from cabflow.sources.tables import read_landed_lines, read_table
 from tests import plain_avro as AR
 from tests import plain_csv as LR
@@ -484,6 +484,16 @@ def test_a_batch_that_broke_off_is_never_seen_and_repeated_once(spark, tmp_path,
     assert received() == [0, 1, 2, 3]
 
 
+def test_files_of_a_batch_do_not_grow_with_its_tasks(spark, tmp_path):
+    records = spark.range(2000, numPartitions=40).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        (F.col("id") % 5).alias("hour"))
+    record_sink_writer(str(tmp_path), block_offsets=500, partition_by=("hour",))(records, 0)
+    files = Counter(file.parent for file in tmp_path.rglob("part-*.parquet"))
+    assert len(files) == 5 + 4 and set(files.values()) == {1}
+    assert spark.read.parquet(str(tmp_path / "batch_id=0")).count() == 2000
+
+
 def test_once_sink_reads_only_the_offset_blocks_a_batch_touches(spark, tmp_path):
     from cabflow.streaming import broker
     start = dt.datetime(2024, 6, 1, 0, 0, tzinfo=UTC)

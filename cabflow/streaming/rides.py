@@ -168,7 +168,8 @@ def land_rides(spark: SparkSession, source: TopicSource, registry: Registry, tab
     write_rides, write_rejects = batch_writer(table, partition_by=("period",)), batch_writer(rejects)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = new_records(df, batch_id, table).persist()
+        # Looking for copies reads the batch more than once, so it comes before the decoding.
+        fresh = decode_rides(new_records(df, batch_id, table), registry).persist()
         try:
             note_records(fresh, batch_id, table)
             write_rejects(fresh.where("error is not null").select(
@@ -179,7 +180,7 @@ def land_rides(spark: SparkSession, source: TopicSource, registry: Registry, tab
         finally:
             fresh.unpersist()
 
-    run_to_end(decode_rides(source.read_stream(spark), registry).writeStream.foreachBatch(write), checkpoint)
+    run_to_end(source.read_stream(spark).writeStream.foreachBatch(write), checkpoint)
 
 
 def lake_rides(spark: SparkSession, table: str, stream: bool = False) -> DataFrame:

@@ -280,6 +280,21 @@ def test_rides_in_the_lake_are_those_that_decode(spark, data_root, tmp_path, fol
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == len(decoded) - len(expected)
 
 
+def test_copies_are_dropped_before_rides_are_decoded(spark, data_root, tmp_path, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    records, decode, decoded = capture_rows(spark, folder, "ride_messages"), rides.decode_rides, []
+
+    def counted(batch, registry):
+        decoded.append(None if batch.isStreaming else batch.count())
+        return decode(batch, registry)
+
+    monkeypatch.setattr(rides, "decode_rides", counted)
+    write_capture(str(tmp_path / "topic"), "part-0.parquet", records + records[:50])
+    rides.land_rides(spark, TopicSource(path=str(tmp_path / "topic")), registry_of(spark, folder),
+                     str(tmp_path / "rides"), str(tmp_path / "rejects"), str(tmp_path / "checkpoint"))
+    assert decoded == [len(distinct_records(records))]
+
+
 def test_minute_counts_cover_every_record(ride_run):
     counts = defaultdict(lambda: [0, 0.0])
     for e in ride_run["expected"]:

@@ -41,6 +41,8 @@ RATES = (0.01, 0.003)
 #: only: all words of all documents are counted.
 FREQUENT_WORDS, FREQUENT_FROM = 1 << 16, 3_000
 REMEMBERED_WORDS = 300_000
+#: Texts whose ids and words a task holds before it hands them on.
+TEXTS_AT_ONCE = 500
 
 #: A to Z in lower case, and every ASCII blank as a space.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -87,6 +89,13 @@ def _subwords(vocabulary: bytes) -> Subwords:
     return _SUBWORDS[key]
 
 
+def in_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, few at a time, so that what is made of them stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start: start + TEXTS_AT_ONCE]
+
+
 def _encoded(texts: DataFrame, frequent: np.ndarray, vocabulary) -> DataFrame:
     """What the later passes need of ``texts``, from the only pass that reads them.
 
@@ -97,7 +106,7 @@ def _encoded(texts: DataFrame, frequent: np.ndarray, vocabulary) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = _subwords(vocabulary.value)
         kind, place_kind = _id_type(subwords.n_ids), _id_type(len(frequent) + 1)
-        for batch in batches:
+        for batch in in_parts(batches):
             places, others, numbers = [], [], []
             for text in batch["text"]:
                 words = byte_word_hashes(lower(text))

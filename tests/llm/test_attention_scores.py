@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cabflow.llm import attention_model as model_module
 from cabflow.llm.array_sums import summed
-from cabflow.llm.attention_scores import RATES, learn_model, sample_place, score_texts
+from cabflow.llm.attention_scores import RATES, TEXTS_AT_ONCE, in_parts, learn_model, sample_place, score_texts
 from tests.llm.builders import documents, odd_rows, prose
 
 
@@ -121,3 +122,11 @@ def test_arrays_of_many_tasks_add_up(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert score_texts(documents(spark, [])).collect() == []
+
+
+def test_large_batches_are_worked_on_in_parts():
+    batches = [pd.DataFrame({"text": [f"{at}:{i}" for i in range(n)]})
+               for at, n in enumerate((2 * TEXTS_AT_ONCE + 1, 0, 3))]
+    parts = list(in_parts(batches))
+    assert [len(part) for part in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1, 3]
+    assert pd.concat(parts)["text"].tolist() == pd.concat(batches)["text"].tolist()

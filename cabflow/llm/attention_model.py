@@ -58,7 +58,7 @@ class AttentionModel:
             aim, seen = targets[start: start + BATCH], inputs[start: start + BATCH]
             there = aim >= 0
             logits = forward(self.arrays, seen)["logits"]
-            logits += self.class_logs[group(seen[:, CONTEXT:])]
+            logits += np.take(self.class_logs, group(seen[:, CONTEXT:]), axis=0)
             own = np.take_along_axis(logits, self.classes[aim][..., None], axis=2)[..., 0]
             scale = np.log(exp_sums(logits))
             scores = np.where(there, own - scale + self._within(seen[:, CONTEXT:], aim), 0).sum(axis=1)
@@ -100,24 +100,48 @@ def exp_sums(values: np.ndarray) -> np.ndarray:
     Values are cut at 80, where 32-bit exponentials end. Trained values stay far below, and the
     product with ones is much faster than numpy's own maximum and sum over a short axis.
     """
-    np.minimum(values, 80, out=values)
+    if values.max(initial=0) > 80:
+        np.minimum(values, 80, out=values)
     np.exp(values, out=values)
     return values @ np.ones(values.shape[-1], dtype=values.dtype)
 
 
+def _joined(p: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights that a place's own values are multiplied with, side by side: one product is
+    much faster than four. Queries are scaled here."""
+    return np.concatenate([p["query"] * np.float32(WIDTH ** -0.5), p["key"], p["value"], p["inner"][:WIDTH]], axis=1)
+
+
+def _parts(joined: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Queries, keys, values and what goes to the hidden layer, as views of each window's ``joined``
+    products. Only scored places have queries and a hidden layer."""
+    late = joined[:, CONTEXT:]
+    return late[..., :WIDTH], joined[..., WIDTH: 2 * WIDTH], joined[..., 2 * WIDTH: 3 * WIDTH], late[..., 3 * WIDTH:]
+
+
 def forward(p: dict[str, np.ndarray], inputs: np.ndarray) -> dict[str, np.ndarray]:
-    """Class logits for the scored places, and what the training needs of the way there."""
-    x = p["embedding"][inputs] + p["position"]
-    late = x[:, CONTEXT:]
-    query, key, value = late @ p["query"], x @ p["key"], x @ p["value"]
+    """Class logits for the scored places, and what the training needs of the way there.
+
+    ``attention`` is left as exponentials, to be divided by ``sums``.
+    """
+    x = np.take(p["embedding"], inputs, axis=0)
+    x += p["position"]
+    weights = _joined(p)
+    joined = (x.reshape(-1, WIDTH) @ weights).reshape(*inputs.shape, -1)
+    query, key, value, own = _parts(joined)
     attention = query @ key.transpose(0, 2, 1)
-    attention *= np.float32(WIDTH ** -0.5)
     attention += _FUTURE
-    attention /= exp_sums(attention)[..., None]
-    joint = np.concatenate([late, attention @ value], axis=2)
-    hidden = np.tanh(joint @ p["inner"] + p["inner_bias"])
-    return {"x": x, "query": query, "key": key, "value": value, "attention": attention,
-            "joint": joint, "hidden": hidden, "logits": hidden @ p["outer"] + p["outer_bias"]}
+    sums = exp_sums(attention)[..., None]
+    mixed = attention @ value
+    mixed /= sums
+    hidden = (mixed.reshape(-1, WIDTH) @ p["inner"][WIDTH:]).reshape(own.shape)
+    hidden += own
+    hidden += p["inner_bias"]
+    np.tanh(hidden, out=hidden)
+    logits = hidden.reshape(-1, HIDDEN) @ p["outer"]
+    logits += p["outer_bias"]
+    return {"x": x, "weights": weights, "joined": joined, "attention": attention, "sums": sums, "mixed": mixed,
+            "hidden": hidden, "logits": logits.reshape(*own.shape[:2], -1)}
 
 
 def gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
@@ -128,38 +152,55 @@ def gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray,
     """
     f = forward(p, inputs)
     f["logits"] += class_logs
-    there = classes >= 0
+    there = classes.ravel() >= 0
     n = max(1, there.sum())
-    shares = f["logits"]
-    shares /= exp_sums(shares)[..., None]
-    own = np.take_along_axis(shares, np.maximum(classes, 0)[..., None], axis=2)[..., 0]
-    loss = -float(np.log(np.maximum(own[there], 1e-12)).sum()) / n
-    d_logits = shares
-    np.put_along_axis(d_logits, np.maximum(classes, 0)[..., None], (own - 1)[..., None], axis=2)
-    d_logits *= there[..., None] / np.float32(n)
-
-    def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-
-    d_inner = (d_logits @ p["outer"].T) * (1 - f["hidden"] ** 2)
-    d_joint = d_inner @ p["inner"].T
-    d_mixed = d_joint[..., WIDTH:]
-    d_attention = d_mixed @ f["value"].transpose(0, 2, 1)
-    d_attention -= (d_attention * f["attention"]).sum(axis=2, keepdims=True)
-    d_attention *= f["attention"] * np.float32(WIDTH ** -0.5)
-    d_query, d_key = d_attention @ f["key"], d_attention.transpose(0, 2, 1) @ f["query"]
-    d_value = f["attention"].transpose(0, 2, 1) @ d_mixed
-    d_x = d_key @ p["key"].T + d_value @ p["value"].T
-    d_x[:, CONTEXT:] += d_joint[..., :WIDTH] + d_query @ p["query"].T
-    order = np.argsort(inputs, axis=None, kind="stable")
-    rows, starts = np.unique(inputs.ravel()[order], return_index=True)
-    embedding = np.zeros_like(p["embedding"])
-    embedding[rows] = np.add.reduceat(d_x.reshape(-1, d_x.shape[-1])[order], starts)
+    d_logits = f["logits"].reshape(classes.size, -1)
+    sums = exp_sums(d_logits)
+    at = np.flatnonzero(there), classes.ravel()[there]
+    loss = -float(np.log(np.maximum(d_logits[at] / sums[there], 1e-12)).sum()) / n
+    d_logits *= (there / (sums * np.float32(n))).astype(sums.dtype)[:, None]
+    d_logits[at] -= np.float32(1 / n)
+
+    hidden, mixed = f["hidden"].reshape(-1, HIDDEN), f["mixed"].reshape(-1, WIDTH)
+    d_hidden = d_logits @ p["outer"].T
+    slope = hidden * hidden
+    np.subtract(1, slope, out=slope)
+    d_hidden *= slope
+    d_mixed = (d_hidden @ p["inner"][WIDTH:].T).reshape(f["mixed"].shape)
+    d_mixed /= f["sums"]
+    query, key, value, _ = _parts(f["joined"])
+    d_joined = np.zeros_like(f["joined"])
+    d_query, d_key, d_value, d_own = _parts(d_joined)
+    d_own[...] = d_hidden.reshape(d_own.shape)
+    d_value[...] = f["attention"].transpose(0, 2, 1) @ d_mixed
+    d_attention = d_mixed @ value.transpose(0, 2, 1)
+    d_attention -= np.einsum("bij,bij->bi", d_mixed, f["mixed"])[..., None]
+    d_attention *= f["attention"]
+    d_query[...] = d_attention @ key
+    d_key[...] = d_attention.transpose(0, 2, 1) @ query
+    d_joined = d_joined.reshape(-1, d_joined.shape[-1])
+    d_x = d_joined @ f["weights"].T
+    d_weights = f["x"].reshape(-1, WIDTH).T @ d_joined
+    ones = np.ones(len(d_logits), dtype=d_logits.dtype)
     return loss, {
-        "embedding": embedding, "position": d_x.sum(axis=0), "query": product(f["x"][:, CONTEXT:], d_query),
-        "key": product(f["x"], d_key), "value": product(f["x"], d_value),
-        "inner": product(f["joint"], d_inner), "inner_bias": d_inner.sum(axis=(0, 1)),
-        "outer": product(f["hidden"], d_logits), "outer_bias": d_logits.sum(axis=(0, 1))}
+        "embedding": row_sums(d_x, inputs.ravel(), len(p["embedding"])),
+        "position": d_x.reshape(len(inputs), -1).sum(axis=0).reshape(WINDOW, WIDTH),
+        "query": d_weights[:, :WIDTH] * np.float32(WIDTH ** -0.5), "key": d_weights[:, WIDTH: 2 * WIDTH],
+        "value": d_weights[:, 2 * WIDTH: 3 * WIDTH],
+        "inner": np.concatenate([d_weights[:, 3 * WIDTH:], mixed.T @ d_hidden]), "inner_bias": ones @ d_hidden,
+        "outer": hidden.T @ d_logits, "outer_bias": ones @ d_logits}
+
+
+def row_sums(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """The sum of the ``values`` of each row."""
+    if n_rows <= 1 << 16:
+        rows = rows.astype(np.uint16)  # numpy sorts these much faster
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    sums = np.zeros((n_rows, values.shape[1]), dtype=values.dtype)
+    sums[rows[starts]] = np.add.reduceat(values[order], starts)
+    return sums
 
 
 def places_of(id_counts: np.ndarray) -> np.ndarray:
@@ -250,6 +291,24 @@ def with_packed(model: AttentionModel, values: np.ndarray) -> AttentionModel:
                                   for (name, array), part in zip(model.arrays.items(), parts, strict=True)})
 
 
+def adam_step(values: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray,
+              rate: float, step: int) -> None:
+    """One step of Adam, which changes the first, third and fourth array in place."""
+    change = gradient - mean
+    change *= 0.1
+    mean += change
+    np.multiply(gradient, gradient, out=change)
+    change -= square
+    change *= 0.01
+    square += change
+    np.sqrt(square, out=change)
+    change *= (1 - 0.99 ** step) ** -0.5
+    change += 1e-8
+    np.divide(mean, change, out=change)
+    change *= rate / (1 - 0.9 ** step)
+    values -= change
+
+
 def learn(model: AttentionModel, texts: Iterable[list[np.ndarray]], drawn: float, rate: float,
           seed: int, after: float = 0.0) -> tuple[dict[str, np.ndarray], int]:
     """Arrays fitted by Adam to the share ``drawn`` of the windows of all ``texts``, and the
@@ -272,12 +331,9 @@ def learn(model: AttentionModel, texts: Iterable[list[np.ndarray]], drawn: float
         for start in range(0, len(order), BATCH):
             chosen, step = order[start: start + BATCH], step + 1
             seen_rows = group(inputs[chosen][:, CONTEXT:])
-            _, found = gradients(p, inputs[chosen], aims[chosen], model.class_logs[seen_rows])
+            _, found = gradients(p, inputs[chosen], aims[chosen], np.take(model.class_logs, seen_rows, axis=0))
             for name, g in found.items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                p[name] -= (rate * (mean[name] / (1 - 0.9 ** step))
-                            / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+                adam_step(p[name], g, mean[name], square[name], rate, step)
         waiting.clear()
 
     for some in texts:

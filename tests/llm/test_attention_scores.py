@@ -38,6 +38,27 @@ def test_gradients_equal_differences():
         assert found[name][at] == pytest.approx((above - below) / (2 * step), rel=1e-3, abs=1e-7)
 
 
+def test_values_of_rows_add_up_for_small_and_large_tables():
+    chosen = np.random.default_rng(3)
+    for n_rows in (9, 70_000):
+        rows, values = chosen.integers(n_rows - 5, n_rows, 40), chosen.normal(size=(40, 3))
+        expected = np.zeros((n_rows, 3))
+        np.add.at(expected, rows, values)
+        assert np.allclose(model_module.row_sums(values, rows, n_rows), expected)
+
+
+def test_adam_steps_in_place_equal_its_formula():
+    chosen = np.random.default_rng(6)
+    values, mean, square = chosen.normal(size=(5, 2)), np.zeros((5, 2)), np.zeros((5, 2))
+    expected, m, v = values.copy(), 0.0, 0.0
+    for step in range(1, 5):
+        gradient = chosen.normal(size=(5, 2))
+        m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
+        expected -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+        model_module.adam_step(values, gradient, mean, square, 0.01, step)
+        assert np.allclose(values, expected)
+
+
 def test_next_subword_probabilities_add_up_to_one():
     chosen = np.random.default_rng(2)
     texts = [chosen.integers(0, 50, 80) for _ in range(60)]

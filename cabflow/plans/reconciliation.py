lake_reconciliation: compare the trips once for both results

Symptom: the summary per period and the list of missing and surplus rows each compared all delivered and stored trips anew, with a scan of both sides and a shuffle of every row's digest.
Evidence: two stages over 6.5 million rows each shuffled 140 and 185 MB for the same comparison, on 3.2 million delivered trips.
Fix: compare() gives one line for each row that differs and one per period for all others. It is written once, and reconcile() and differing_rows() both start from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1983 -> 1078 s, shuffle 5.05 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 6.69 GB, longest task 72 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9799 -> 4798 s, shuffle 30.32 -> 22.72 GB, spill 0.00 -> 0.00 GB, read 68.06 -> 40.13 GB, longest task 88 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1901 -> 1012 s, shuffle 5.05 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 6.69 GB, longest task 69 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -39,27 +39,44 @@ def _excess(more: str, less: str) -> Column:
     return F.greatest(F.col(more) - F.col(less), F.lit(0))
 
 
-def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def compare(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """What :func:`reconcile` and :func:`differing_rows` both start from. A job that needs both
+    writes it once and gives it to them, so that the trips are compared only once.
+
+    Each distinct row of which one side has more has its own line, with its digest. All other
+    rows of a period share one, so a lake that is nearly right gives a small table.
+    """
+    def revenue(side: str) -> Column:
+        return F.sum(F.when(F.col(side) > 0, F.col(side) * F.col("total_amount"))).alias(f"{side}_revenue")
+
+    differs = F.col("delivered") != F.col("stored")
+    return _counted(_signed(delivered, stored, "total_amount")).groupBy(
+        PERIOD, *[F.when(differs, F.col(name)).alias(name) for name in DIGEST]).agg(
+        F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"),
+        revenue("delivered"), revenue("stored"))
+
+
+def reconcile(delivered: DataFrame, stored: DataFrame, compared: DataFrame | None = None) -> DataFrame:
     """One row per ``period`` of either side: rows and revenue of both, and how many rows are
     missing in ``stored`` or surplus there.
 
     Both hold the trip columns and ``period``. Rows are compared in all trip columns, nulls
-    equal, and with their number.
+    equal, and with their number. ``compared`` is their :func:`compare`, if it was written before.
     """
     def revenue(side: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col(side) > 0, F.col(side) * F.col("total_amount"))), F.lit(0.0))
+        return F.coalesce(F.sum(f"{side}_revenue"), F.lit(0.0)).alias(f"{side}_revenue")
 
-    return _counted(_signed(delivered, stored, "total_amount")).groupBy(PERIOD).agg(
+    return (compared or compare(delivered, stored)).groupBy(PERIOD).agg(
         F.sum("delivered").alias("delivered_rows"), F.sum("stored").alias("stored_rows"),
         F.sum(_excess("delivered", "stored")).alias("missing_rows"),
         F.sum(_excess("stored", "delivered")).alias("surplus_rows"),
-        revenue("delivered").alias("delivered_revenue"), revenue("stored").alias("stored_revenue"))
+        revenue("delivered"), revenue("stored"))
 
 
-def differing_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def differing_rows(delivered: DataFrame, stored: DataFrame, compared: DataFrame | None = None) -> DataFrame:
     """The rows behind :func:`reconcile`: each distinct row that is missing or surplus, with
     its ``period`` and how often (``missing``, ``surplus``)."""
-    differing = _counted(_signed(delivered, stored, "total_amount")).where("delivered <> stored").select(
+    differing = (compared or compare(delivered, stored)).where("delivered <> stored").select(
         PERIOD, *DIGEST, _excess("delivered", "stored").alias("missing"),
         _excess("stored", "delivered").alias("surplus"))
     # Whole rows are shuffled only for the periods that differ.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabflow.plans.clean_trips import write_clean_trips
 from cabflow.plans.demand_forecast import zone_demand_forecast
-from cabflow.plans.reconciliation import differing_rows, reconcile
+from cabflow.plans.reconciliation import compare, differing_rows, reconcile
 from cabflow.plans.trip_quality import trip_quality_report
 from cabflow.plans.trips_under_way import trips_under_way_by_hour
 from cabflow.streaming.audit import topic_capture_audit
@@ -50,6 +50,24 @@ def test_reconciliation_counts_rows_and_their_copies(spark):
                     ("2024-02", 10.0, 1, 0), ("2024-03", 10.0, 0, 1)}
 
 
+def test_one_written_comparison_gives_both_results_without_the_trips(spark, tmp_path):
+    twice, no_total, no_month = (trip("2024-01-01 08:00:00"), trip("2024-01-01 09:00:00", total=None),
+                                 (*trip("2024-01-01 10:00:00")[:-1], None))
+    sides = [trips_df(spark, rows).withColumnRenamed("file_month", "period") for rows in (
+        [twice, twice, no_total, no_total, no_month, trip("2024-02-01 08:00:00")],
+        [twice, twice, no_total, trip("2024-02-01 08:00:00", tip=None), trip("2024-02-01 08:00:00", tip=None)])]
+    compare(*sides).write.parquet(str(tmp_path / "compared"))
+    compared = spark.read.parquet(str(tmp_path / "compared"))
+    assert compared.count() == 5  # four rows that differ, and one line for the equal rows of January
+    nobody = [side.limit(0) for side in sides]
+    for found in (reconcile(*sides), reconcile(*nobody, compared)):
+        assert set(map(tuple, found.collect())) == {
+            (None, 1, 0, 1, 0, 10.0, 0.0), ("2024-01", 4, 3, 1, 0, 20.0, 20.0), ("2024-02", 1, 2, 1, 2, 10.0, 20.0)}
+    for found in (differing_rows(*sides), differing_rows(*sides, compared)):  # rows without a month are only counted
+        assert {(r.period, r.total_amount, r.tip_amount is None, r.missing, r.surplus) for r in found.collect()} == {
+            ("2024-01", None, False, 1, 0), ("2024-02", 10.0, False, 1, 0), ("2024-02", 10.0, True, 0, 2)}
+
+
 def test_clean_table_keeps_each_trip_once_and_adds_up(spark, tmp_path):
     late = trip("2024-01-31 23:00:00", pu=1, do=None, file_month="2024-02")
     rows = [late, late, (*late[:-1], "2024-01"), trip("2024-01-02 10:00:00", total=-5.0),

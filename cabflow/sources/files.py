@@ -117,11 +117,13 @@ def double_text(x: Column) -> Column:
     decimal (``2.0``) and no exponent."""
     text = x.cast("string")
     # Exponent forms go through a decimal; values it cannot hold exactly (beyond
-    # its range, or finer than its scale) keep the exponent.
-    plain = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,15)").cast("string"),
+    # its range, or finer than its scale) keep the exponent. All others are null here, as
+    # Spark works out a shared expression like ``plain`` for every row.
+    exponent = F.when(text.contains("E"), x)
+    plain = F.regexp_replace(F.regexp_replace(exponent.try_cast("decimal(38,15)").cast("string"),
                                               "0+$", ""), "\\.$", ".0")
     exact = plain.isNotNull() & (plain.try_cast("double") == x)
-    return F.when(text.contains("E") & exact, plain).otherwise(text)
+    return F.when(exact, plain).otherwise(text)
 
 
 def csv_text_columns(df: DataFrame, keep_fraction: bool = True) -> list[Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -261,6 +262,16 @@ def test_double_text_reads_back_to_the_same_value(spark, values):
         assert float(r.t) == r.x and "." in r.t
 
 
+def test_only_doubles_with_an_exponent_go_through_a_decimal(spark, capsys):
+    texts = {2.0: "2.0", -0.0: "-0.0", 1e7: "10000000.0", -12345678.9: "-12345678.9", 1e-4: "0.0001", 1e24: "1.0E24",
+             1.5e-15: "1.5E-15", float("inf"): "Infinity", float("nan"): "NaN", None: None}
+    df = spark.createDataFrame([(x,) for x in texts], "x double").select(double_column_text(F.col("x")).alias("t"))
+    assert [r.t for r in df.collect()] == list(texts.values())
+    df.explain()
+    before_casts = re.split(r"try_cast\(x#\d+ as decimal", capsys.readouterr().out)[:-1]
+    assert before_casts and all(part.endswith("E) THEN cast(") for part in before_casts)
+
+
 def test_backfill_publishes_in_one_pass_and_keeps_complete_periods(spark, trips, zones,
                                                                    tmp_path):
     root = str(tmp_path / "lake")

lake_reconciliation: read again only the months that differ

Symptom: to list the missing and surplus rows, all delivered trips were read a second time, though few months differ.
Evidence: that stage read 4.3 million rows. Its join with the periods that differ can't tell the scan of the delivered trips which files or row groups to skip.
Fix: once the comparison is written, its differing periods are asked for by name and put into a filter, which both scans use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1983 -> 1078 s, shuffle 5.05 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 11.34 -> 6.69 GB, longest task 72 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9799 -> 4798 s, shuffle 30.32 -> 22.72 GB, spill 0.00 -> 0.00 GB, read 68.06 -> 40.13 GB, longest task 88 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1901 -> 1012 s, shuffle 5.05 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 6.69 GB, longest task 69 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -79,6 +79,10 @@ def differing_rows(delivered: DataFrame, stored: DataFrame, compared: DataFrame
     differing = (compared or compare(delivered, stored)).where("delivered <> stored").select(
         PERIOD, *DIGEST, _excess("delivered", "stored").alias("missing"),
         _excess("stored", "delivered").alias("surplus"))
+    if compared is not None:
+        # Named in a filter, the periods that differ are the only ones whose files are read again.
+        periods = [r[PERIOD] for r in differing.select(PERIOD).distinct().collect()]
+        delivered, stored = (side.where(F.col(PERIOD).isin(periods)) for side in (delivered, stored))
     # Whole rows are shuffled only for the periods that differ.
     rows = _signed(delivered, stored, *TRIP_COLUMNS).drop("delivered", "stored").join(
         F.broadcast(differing.select(PERIOD).distinct()), PERIOD, "left_semi")

@@ -129,6 +129,19 @@ def test_whole_trips_are_shuffled_only_for_periods_that_differ(spark, capsys):
     assert "LeftSemi" in capsys.readouterr().out
 
 
+def test_only_periods_that_differ_are_read_again(spark, capsys, tmp_path):
+    trips_df(spark, [trip("2022-01-01 08:00"), trip("2022-02-01 08:00")]).withColumnRenamed(
+        "file_month", "period").write.parquet(str(tmp_path / "trips"))
+    delivered = spark.read.parquet(str(tmp_path / "trips"))
+    for stored, pushed in ((delivered.where("period = '2022-01'"), "EqualTo(period,2022-02)"), (delivered, None)):
+        compared = compare(delivered, stored).localCheckpoint()
+        found = differing_rows(delivered, stored, compared)
+        assert [r.period for r in found.collect()] == (["2022-02"] if pushed else [])
+        found.explain()
+        plan = capsys.readouterr().out
+        assert pushed in plan if pushed else "FileScan" not in plan
+
+
 def test_the_quality_report_shuffles_no_whole_trips(spark, capsys):
     shuffled = _shuffles(trip_quality_report(trips_df(spark, [trip("2022-01-01 08:00")])), capsys)
     assert shuffled and not any("tpep_pickup_datetime" in columns for columns in shuffled)
